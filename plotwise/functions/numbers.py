@@ -19,12 +19,10 @@ from plotwise.functions.text import strip_ws
 
 def vn_number(text: Column) -> Column:
     s = F.regexp_replace(text, r"[^0-9.,]", "")
-    no_dots = F.regexp_replace(s, r"\.", "")
-    dots = F.length(s) - F.length(no_dots)
-    grouping = (dots > 1) | ((dots == 1) & (F.length(F.substring_index(s, ".", -1)) == 3))
+    grouping = s.rlike(r"^[0-9]*\.[0-9]{3}$|\..*\.")
     cleaned = (
-        F.when(s.contains(","), F.regexp_replace(no_dots, ",", "."))
-        .when(grouping, no_dots)
+        F.when(s.contains(","), F.translate(F.translate(s, ".", ""), ",", "."))
+        .when(grouping, F.translate(s, ".", ""))
         .otherwise(s)
     )
     return F.coalesce(cleaned.try_cast("double"), F.lit(0.0))

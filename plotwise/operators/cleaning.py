@@ -51,12 +51,13 @@ def union_sources(*frames: DataFrame) -> DataFrame:
 def normalize_listings(raw: DataFrame) -> DataFrame:
     """Typed area, width, price, room counts, legal code and direction mask.
     No row is dropped; the other columns pass through as text."""
-    area = vn_area(F.col("area"))
-    return raw.select(
-        "seq", "source", "url_id", "title",
-        area.alias("area"),
+    # Area is computed in its own projection: the price rule reads it twice,
+    # and Catalyst keeps a projection separate rather than duplicate it.
+    with_area = raw.withColumn("area", vn_area(F.col("area")))
+    return with_area.select(
+        "seq", "source", "url_id", "title", "area",
         vn_width(F.col("width")).alias("width"),
-        vn_price(F.col("price"), area).alias("price"),
+        vn_price(F.col("price"), F.col("area")).alias("price"),
         room_count(F.col("number_of_bedrooms")).alias("number_of_bedrooms"),
         room_count(F.col("number_of_toilets")).alias("number_of_toilets"),
         classify_legal(F.col("legal")).alias("legal"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,3 +37,8 @@ def first_scalar(df: DataFrame):
     """The single value of a one-row, one-column aggregate."""
     row = df.first()
     return None if row is None else row[0]
+
+
+def ntz(ts: dt.datetime) -> Column:
+    """A timestamp literal without zone, independent of the session time zone."""
+    return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
