@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Dimension tables up to this many rows are broadcast to every task; larger
@@ -42,3 +42,25 @@ def first_scalar(df: DataFrame):
 def ntz(ts: dt.datetime) -> Column:
     """A timestamp literal without zone, independent of the session time zone."""
     return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def consecutive_ids(df: DataFrame, order_cols: list, start: int, name: str = "id") -> DataFrame:
+    """Number rows start, start + 1, ... in the order of `order_cols`.
+
+    The rows are range-sorted across tasks; each task's rows keep their sort
+    position, and only a per-task count (one row per partition) is combined
+    to offset the tasks. No task holds more than its own partition. The sorted
+    frame is checkpointed first, so recomputation after a lost executor cannot
+    re-sample the ranges and renumber rows.
+    """
+    ordered = df.orderBy(*order_cols).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    part = F.shiftright(F.col("_mid"), 33)
+    counts = ordered.groupBy(part.alias("_part")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
+    )
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    numbered = ordered.join(F.broadcast(offsets), part == F.col("_part"))
+    return numbered.withColumn(
+        name, (F.lit(start) + F.col("_offset") + F.col("_mid") - F.col("_first")).cast("bigint")
+    ).drop("_mid", "_part", "_n", "_first", "_offset")

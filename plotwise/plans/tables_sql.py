@@ -23,11 +23,6 @@ def _list(values):
     return "[" + ", ".join(f"'{v}'" for v in values) + "]"
 
 
-AVAILABLE_IN_DISTRICT_1 = """
-SELECT url_id, price, area, number_of_bedrooms, number_of_toilets, legal, district_id, property_type_id
-FROM listings WHERE is_available AND district_id = 1
-"""
-
 COLUMN_NULLS = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS nulls FROM listings"
     for c in _LISTING_COLUMNS

@@ -21,7 +21,6 @@ CASES = [
     (report_jobs.select_boundaries, reports_sql.SELECTED_BOUNDARIES),
     (report_jobs.boundary_centroids, reports_sql.BOUNDARY_LABEL_POINTS),
     (report_jobs.district_choropleth, reports_sql.DISTRICT_MAP),
-    (tables.scan_available_listings, tables_sql.AVAILABLE_IN_DISTRICT_1),
     (tables.null_profile, tables_sql.COLUMN_NULLS),
     (tables.describe_columns, tables_sql.COLUMN_STATISTICS),
     (tables.table_preview, tables_sql.TABLE_PREVIEWS),
@@ -86,3 +85,12 @@ def test_report_base_rejects_missing_columns(spark):
     df = spark.createDataFrame([(1.0,)], "area double")
     with pytest.raises(reports.ReportInputError):
         reports.report_base(df)
+
+
+def test_scan_filters_district_and_availability(spark, folder):
+    listings = spark.read.parquet(f"{folder}/listings.parquet")
+    got = tables.scan_available_listings(spark, folder, 1)
+    want = listings.where((F.col("district_id") == 1) & F.col("is_available")).select(*got.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    beta = tables.scan_available_listings(spark, folder, 1, source="beta").collect()
+    assert all(r.url_id in {x.url_id for x in want.collect()} for r in beta)
