@@ -24,6 +24,7 @@ from plotwise.functions import (
     vn_width,
 )
 from plotwise.operators.common import first_scalar, sized, source_rank
+from plotwise.operators.quantiles import exact_quantiles
 
 NORMALIZED_COLUMNS = [
     "seq", "source", "url_id", "title", "area", "width", "price", "number_of_bedrooms",
@@ -101,10 +102,10 @@ def trim_outliers(
     """Keep rows at or below each step's quantile limit, step by step.
 
     Each limit is the linearly interpolated quantile over the previous step's
-    survivors. Exact limits use Spark's `percentile`, which combines value
-    counts map-side and keeps one count per distinct value; with
-    `approximate=True` the limits come from `percentile_approx` (a rank error of
-    at most 1/accuracy) for inputs with very many distinct values.
+    survivors. Exact limits come from `exact_quantiles` (bounded state per
+    task, whatever the number of distinct values); with `approximate=True`
+    they come from `percentile_approx` alone (a rank error of at most
+    1/accuracy), one pass fewer.
 
     Only the scalar limits reach the driver; they filter as literals.
     """
@@ -113,10 +114,9 @@ def trim_outliers(
     report = TrimReport()
     for column, q in steps:
         if approximate:
-            agg = F.percentile_approx(F.col(column), q, accuracy)
+            limit = first_scalar(current.agg(F.percentile_approx(F.col(column), q, accuracy).cast("double")))
         else:
-            agg = F.percentile(F.col(column), F.lit(q))
-        limit = first_scalar(current.agg(agg.cast("double")))
+            limit = first_scalar(exact_quantiles(current, column, [q]).select("value"))
         current = current.where(F.col(column) <= F.lit(limit)) if limit is not None else current.limit(0)
         report.steps.append({"column": column, "quantile": q, "limit": limit, "rows_after": current.count()})
     return current, report

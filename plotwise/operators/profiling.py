@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from plotwise.functions import price_per_area
 from plotwise.operators.common import first_scalar, sized
+from plotwise.operators.quantiles import exact_quantiles
 
 DESCRIBED_COLUMNS = ["area", "price", "number_of_bedrooms", "number_of_toilets", "legal", "lat", "lon"]
 
@@ -54,12 +55,17 @@ def describe_columns(df: DataFrame, columns: list[str] | None = None) -> DataFra
         F.avg("v").alias("mean"),
         F.stddev_samp("v").alias("std"),
         F.min("v").alias("min"),
-        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
         F.max("v").alias("max"),
     )
-    return stats.select(
+    quartiles = (
+        exact_quantiles(long, "v", [0.25, 0.5, 0.75], by=["ordinal", "column_name"])
+        .groupBy("ordinal", "column_name")
+        .pivot("qi", [0, 1, 2])
+        .agg(F.first("value"))
+    )
+    return stats.join(quartiles, ["ordinal", "column_name"], "left").select(
         "column_name", "count", "mean", "std", "min",
-        F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max",
+        F.col("0").alias("q25"), F.col("1").alias("q50"), F.col("2").alias("q75"), "max",
         "ordinal",
     ).orderBy("ordinal").drop("ordinal")
 
@@ -89,10 +95,12 @@ def district_market_summary(listings: DataFrame, names: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("listings"),
         F.count_if(F.col("is_available") == F.lit(True)).alias("available"),
         F.avg(F.when(priced, F.col("price"))).alias("mean_price"),
-        F.percentile(F.when(priced, price_per_area(F.col("price"), F.col("area"))), F.lit(0.5)).alias(
-            "median_price_per_m2"
-        ),
     )
+    ratios = listings.where(priced).select("district_id", price_per_area(F.col("price"), F.col("area")).alias("ppa"))
+    medians = exact_quantiles(ratios, "ppa", [0.5], by=["district_id"]).select(
+        F.col("district_id").alias("_d"), F.col("value").alias("median_price_per_m2")
+    )
+    per = per.join(medians, per["district_id"].eqNullSafe(medians["_d"]), "left").drop("_d")
     dim = names.select("district_id", "district_name")
     return per.join(sized(dim), "district_id", "left").select(
         "district_id", "district_name", "listings", "available",
