@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plotwise.functions import (
@@ -23,7 +23,7 @@ from plotwise.functions import (
     vn_price,
     vn_width,
 )
-from plotwise.operators.common import first_scalar, sized, source_rank
+from plotwise.operators.common import consecutive_ids, first_scalar, sized, source_rank
 from plotwise.operators.quantiles import exact_quantiles
 
 NORMALIZED_COLUMNS = [
@@ -126,9 +126,8 @@ def build_district_dictionary(survivors: DataFrame, existing: DataFrame) -> Data
     """Existing entries keep their ids; district texts not yet present get the
     next ids in order of first appearance (alpha before beta, then seq).
 
-    Names compare exactly. Null districts get no entry. The numbering window
-    runs over the distinct new names only, a set bounded by the district texts
-    of one province.
+    Names compare exactly. Null districts get no entry. New names are
+    numbered by a distributed range sort, not a single-partition window.
     """
     firsts = (
         survivors.where(F.col("district").isNotNull())
@@ -138,9 +137,9 @@ def build_district_dictionary(survivors: DataFrame, existing: DataFrame) -> Data
     known = existing.select(F.col("district_name").alias("district"))
     new = firsts.join(sized(known), "district", "left_anti")
     top = first_scalar(existing.agg(F.max("district_id")))
-    start = -1 if top is None else int(top)
-    numbered = new.select(
-        (F.lit(start) + F.row_number().over(Window.orderBy("first_seen"))).cast("int").alias("district_id"),
+    start = 0 if top is None else int(top) + 1
+    numbered = consecutive_ids(new, ["first_seen"], start, "district_id").select(
+        F.col("district_id").cast("int"),
         F.col("district").alias("district_name"),
         F.lit(True).alias("is_new"),
     )

@@ -60,6 +60,7 @@ def consecutive_ids(df: DataFrame, order_cols: list, start: int, name: str = "id
     )
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    # one offset row per partition of the sort
     numbered = ordered.join(F.broadcast(offsets), part == F.col("_part"))
     return numbered.withColumn(
         name, (F.lit(start) + F.col("_offset") + F.col("_mid") - F.col("_first")).cast("bigint")

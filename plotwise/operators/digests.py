@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plotwise.functions import legal_digest_label
-from plotwise.operators.common import ntz
+from plotwise.operators.common import ntz, sized
 
 # Message texts (Vietnamese, as the users read them).
 EMAIL_SUBJECT = "Tin bất động sản phù hợp với tiêu chí của bạn"
@@ -135,7 +135,7 @@ def search_replies(ranked: DataFrame, listings: DataFrame, names: DataFrame) ->
         legal_digest_label(F.col("legal")).alias("legal_label"),
     )
     dim = names.select("district_id", F.col("district_name"))
-    rows = ranked.join(shown, "url_id", "left").join(F.broadcast(dim), "district_id", "left")
+    rows = ranked.join(shown, "url_id", "left").join(sized(dim), "district_id", "left")
     line = F.concat(
         F.col("rank").cast("string"), F.lit(". "), F.coalesce(F.col("title"), F.lit("")), F.lit(" — "),
         F.format_number(F.col("price"), 2), F.lit(f" {PRICE_UNIT}, "), F.format_number(F.col("area"), 1),

@@ -42,7 +42,7 @@ def test_job_matches_reference_sql(spark, folder, job, sql):
 def test_search_matches_numpy_brute_force(spark, folder):
     z = matching.standardize_listing_features(spark, folder).toPandas()
     listings = spark.read.parquet(f"{folder}/listings.parquet").toPandas()
-    available = listings.is_available.fillna(False).astype(bool)
+    available = listings.is_available.map(lambda v: v is True)
     cands = listings[available & listings[ops.FEATURES].notna().all(axis=1)]
     feats = cands[ops.FEATURES].to_numpy(dtype=float)
     mean = feats.mean(axis=0)
