@@ -193,7 +193,7 @@ def train_stack(spark: SparkSession, tables_dir: str, now: dt.datetime = DEFAULT
     key = data_key(spark, tables_dir)
     encoded, enc = _encoded(spark, tables_dir)
     encoded = pricing.with_label(pricing.with_vector(encoded))
-    fit = pricing.assign_folds(encoded.where(~F.col("is_holdout"))).persist(StorageLevel.MEMORY_AND_DISK)
+    fit = pricing.sized_for_fitting(pricing.assign_folds(encoded.where(~F.col("is_holdout"))))
     holdout = encoded.where(F.col("is_holdout")).persist(StorageLevel.MEMORY_AND_DISK)
     learners = pricing.stack_learners()
     tasks, keys = [], []
@@ -361,7 +361,7 @@ def train_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stack's forest learner trained alone on the fit side."""
     encoded, _ = _encoded(spark, tables_dir)
     encoded = pricing.with_label(pricing.with_vector(encoded))
-    model = pricing.stack_learners()["forest"].fit(encoded.where(~F.col("is_holdout")))
+    model = pricing.stack_learners()["forest"].fit(pricing.sized_for_fitting(encoded.where(~F.col("is_holdout"))))
     scored = model.transform(encoded.where(F.col("is_holdout")))
     return scored.select("url_id", "price", pricing.to_price(F.col("prediction")).alias("predicted_price"))
 
@@ -374,7 +374,7 @@ def train_single_booster(spark: SparkSession, tables_dir: str, now: dt.datetime
     rows = pricing.split(_rows(spark, tables_dir), pricing.BOOSTER_SEED)
     features = [c for c in pricing.RAW_FEATURES if c != "property_type_id"]
     assembled = pricing.with_label(VectorAssembler(inputCols=features, outputCol="fvec").transform(rows)).persist()
-    fit, holdout = assembled.where(~F.col("is_holdout")), assembled.where(F.col("is_holdout"))
+    fit, holdout = pricing.sized_for_fitting(assembled.where(~F.col("is_holdout"))), assembled.where(F.col("is_holdout"))
     model = GBTRegressor(featuresCol="fvec", labelCol=pricing.LABEL, maxIter=100, maxDepth=6, stepSize=0.3,
                          checkpointInterval=10, seed=pricing.BOOSTER_SEED).fit(fit)
     model.write().overwrite().save(f"{out}/model")
@@ -410,7 +410,8 @@ def train_boosted_early_stop(spark: SparkSession, tables_dir: str, max_rounds: i
                             handleInvalid="keep").fit(rows.where(~F.col("is_holdout"))).transform(rows)
     cols = ["area", "number_of_bedrooms", "number_of_toilets", "district_ix", "legal_ix", "lat", "lon", "property_type_id"]
     assembled = pricing.with_label(VectorAssembler(inputCols=cols, outputCol="fvec").transform(indexed)).persist()
-    fit, holdout = assembled.where(~F.col("is_holdout")), assembled.where(F.col("is_holdout"))
+    fit = pricing.sized_for_fitting(assembled.where(~F.col("is_holdout")))
+    holdout = pricing.sized_for_fitting(assembled.where(F.col("is_holdout")))
     rounds = min(first_rounds, max_rounds)
     while True:
         model = pricing.early_stop_booster(max_rounds=rounds).fit(fit)
