@@ -117,6 +117,34 @@ def approx_distinct_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def listing_price_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings scraped more than once: the number of scrapes, the first and
+    latest parsed price (by arrival) and the change, to follow price drops.
+
+    Exact copies of a row (equal seq) count once. Two aggregation levels,
+    each combined map-side, so a listing re-scraped very often costs no more
+    than any other.
+    """
+    raw = _raw(spark, tables_dir).where(F.col("url_id").isNotNull())
+    priced = raw.select(
+        "source", "url_id", "seq", vn_price(F.col("price"), vn_area(F.col("area"))).alias("price")
+    )
+    per_row = priced.groupBy("source", "url_id", "seq").agg(F.first("price").alias("price"))
+    per_listing = per_row.groupBy("source", "url_id").agg(
+        F.count(F.lit(1)).alias("scrapes"),
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
+        F.min_by("price", "seq").alias("first_price"),
+        F.max_by("price", "seq").alias("last_price"),
+    )
+    return per_listing.where(F.col("scrapes") > 1).withColumns(
+        {
+            "price_change": F.col("last_price") - F.col("first_price"),
+            "change_share": F.try_divide(F.col("last_price") - F.col("first_price"), F.col("first_price")),
+        }
+    )
+
+
 # ---------------------------------------------------------------- cleaning stage
 
 
@@ -289,7 +317,7 @@ def raw_listing_tsv_round_trip(spark: SparkSession, tables_dir: str) -> DataFram
 __all__ = [
     "parse_listing_areas", "parse_listing_prices", "parse_room_counts", "classify_legal_status",
     "encode_directions", "infer_property_types", "split_listing_addresses", "listing_ids_from_urls",
-    "approx_distinct_listings", "normalize_raw_listings", "filter_valid_listings", "trim_outliers",
+    "approx_distinct_listings", "listing_price_revisions", "normalize_raw_listings", "filter_valid_listings", "trim_outliers",
     "approx_trim_limits", "build_district_dictionary", "district_dictionary_round_trip",
     "clean_listings", "url_catalog", "orphan_listings", "prepare_load", "conform_listings",
     "merge_into_listings", "load_listings", "load_audit", "local_dry_run_summary",

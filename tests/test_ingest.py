@@ -32,6 +32,7 @@ CASES = [
     (ingest.load_listings, ingest_sql.LOADED_LISTINGS),
     (ingest.load_audit, ingest_sql.LOAD_AUDIT),
     (ingest.raw_listing_tsv_round_trip, ingest_sql.RAW_READ_BACK),
+    (ingest.listing_price_revisions, ingest_sql.PRICE_REVISIONS),
 ]
 
 
