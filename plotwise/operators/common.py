@@ -53,6 +53,9 @@ def consecutive_ids(df: DataFrame, order_cols: list, start: int, name: str = "id
     frame is checkpointed first, so recomputation after a lost executor cannot
     re-sample the ranges and renumber rows.
     """
+    from plotwise.sources.tables import work_root
+
+    work_root(df.sparkSession)
     ordered = df.orderBy(*order_cols).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright(F.col("_mid"), 33)
     counts = ordered.groupBy(part.alias("_part")).agg(

@@ -15,7 +15,9 @@ state:
    cumulative counts and interpolated.
 
 Should a bracket ever miss its ranks, that group is recomputed with the
-bracket widened to its full range, so the answer stays exact.
+bracket widened to its full range, so the answer stays exact. When the first
+pass finds that every group has few distinct values, Spark's `percentile`
+(one count per distinct value, so bounded there) finishes in one more pass.
 """
 
 from __future__ import annotations
@@ -26,6 +28,9 @@ from pyspark.sql import functions as F
 from plotwise.operators.common import sized
 
 ACCURACY = 10_000
+# Groups with at most this many distinct values (estimated) use Spark's exact
+# `percentile` directly: its state is one count per distinct value.
+PERCENTILE_DISTINCT_MAX = 200_000
 
 
 def _brackets(values: DataFrame, by: list[str], qs: list[float], accuracy: int) -> DataFrame:
@@ -36,6 +41,7 @@ def _brackets(values: DataFrame, by: list[str], qs: list[float], accuracy: int)
         F.percentile_approx("_v", probes, accuracy).alias("_p"),
         F.min("_v").alias("_min"),
         F.max("_v").alias("_max"),
+        F.approx_count_distinct("_v").alias("_nd"),
     )
     rows = []
     for i, q in enumerate(qs):
@@ -47,8 +53,8 @@ def _brackets(values: DataFrame, by: list[str], qs: list[float], accuracy: int)
                 F.col("_p")[len(qs) + i].alias("hi"),
             )
         )
-    return stats.select(*by, "_n", "_min", "_max", F.explode(F.array(*rows)).alias("b")).select(
-        *by, "_n", "_min", "_max", "b.qi", "b.q", "b.lo", "b.hi"
+    return stats.select(*by, "_n", "_min", "_max", "_nd", F.explode(F.array(*rows)).alias("b")).select(
+        *by, "_n", "_min", "_max", "_nd", "b.qi", "b.q", "b.lo", "b.hi"
     )
 
 
@@ -78,7 +84,7 @@ def _attach(values: DataFrame, brackets: DataFrame, by: list[str]) -> DataFrame:
     rows = brackets.collect()
     literal = F.array(
         *[
-            F.struct(*[F.lit(r[c]).alias(c) for c in ["_n", "_min", "_max", "qi", "q", "lo", "hi"]])
+            F.struct(*[F.lit(r[c]).alias(c) for c in ["_n", "_min", "_max", "_nd", "qi", "q", "lo", "hi"]])
             for r in rows
         ]
     )
@@ -112,15 +118,28 @@ def _pick(values: DataFrame, brackets: DataFrame, by: list[str]) -> DataFrame:
 
 
 def exact_quantiles(df: DataFrame, column: str, qs: list[float], by: list[str] | None = None,
-                    accuracy: int = ACCURACY) -> DataFrame:
+                    accuracy: int = ACCURACY, distinct_max: int = PERCENTILE_DISTINCT_MAX) -> DataFrame:
     """(by..., qi, q, value): exact quantiles of `column` per group over its
     non-null values. Groups with no values give no rows."""
     by = list(by or [])
     values = df.select(*by, F.col(column).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     values = values.where(~F.isnan("_v"))
     brackets = _brackets(values, by, qs, accuracy).persist()
+    most_distinct = brackets.agg(F.max("_nd")).first()[0]
+    if most_distinct is None:
+        return brackets.select(*by, "qi", "q", F.lit(None).cast("double").alias("value")).limit(0)
+    if most_distinct <= distinct_max:
+        exact = values.groupBy(*by).agg(F.percentile("_v", F.array(*[F.lit(q) for q in qs])).alias("_qs"))
+        per_q = exact.select(
+            *by,
+            F.explode(
+                F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(q).alias("q"), F.col("_qs")[i].alias("value"))
+                          for i, q in enumerate(qs)])
+            ).alias("r"),
+        )
+        return per_q.select(*by, "r.qi", "r.q", "r.value")
     first = _pick(values, brackets, by).persist()
-    missed = first.where(~F.col("_ok")).select(*by, "_n", "_min", "_max", "qi", "q")
+    missed = first.where(~F.col("_ok")).select(*by, "_n", "_min", "_max", "_nd", "qi", "q")
     if missed.isEmpty():
         result = first
     else:
