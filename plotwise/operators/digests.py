@@ -37,9 +37,11 @@ def markdown_escape(c: Column) -> Column:
 
 
 def match_details(matches: DataFrame, listings: DataFrame) -> DataFrame:
-    """Match rows with the listing fields a message shows."""
+    """Match rows with the listing fields a message shows. The match rows
+    (at most k per subscription and district) are broadcast when their count
+    is within bound, so the listings are read without a shuffle."""
     shown = listings.select("url_id", "title", "price", "area", "number_of_bedrooms", "number_of_toilets", "url")
-    return matches.join(shown, "url_id", "left")
+    return shown.join(sized(matches), "url_id", "right")
 
 
 def criteria_line_html(subscriptions: DataFrame) -> DataFrame:
@@ -135,7 +137,7 @@ def search_replies(ranked: DataFrame, listings: DataFrame, names: DataFrame) ->
         legal_digest_label(F.col("legal")).alias("legal_label"),
     )
     dim = names.select("district_id", F.col("district_name"))
-    rows = ranked.join(shown, "url_id", "left").join(sized(dim), "district_id", "left")
+    rows = shown.join(sized(ranked), "url_id", "right").join(sized(dim), "district_id", "left")
     line = F.concat(
         F.col("rank").cast("string"), F.lit(". "), F.coalesce(F.col("title"), F.lit("")), F.lit(" — "),
         F.format_number(F.col("price"), 2), F.lit(f" {PRICE_UNIT}, "), F.format_number(F.col("area"), 1),
