@@ -11,7 +11,6 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-
 @pytest.mark.parametrize("job", [matching.search_listings, matching.match_subscriptions])
 def test_ranking_has_no_cartesian_product(spark, tables_small, job):
     plan = _plan(job(spark, tables_small))
