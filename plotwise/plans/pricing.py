@@ -302,7 +302,9 @@ def train_stack_fold_average(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, tables_dir: str, now: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Champion (district baseline, fit-side rates) against the registered
-    stack on the new holdout; promote the stack on strictly lower MAE."""
+    stack on the new holdout; promote the stack on strictly lower MAE. The
+    tracked-runs table is written with the stack's run added; when promoted it
+    is the only production version of the stack."""
     run = stack_run(spark, tables_dir)
     holdout = spark.read.parquet(f"{run['model_path']}/holdout")
     challenger = pricing.regression_metrics(holdout, prediction="predicted_price")["mae"]
@@ -312,16 +314,12 @@ def compare_models(spark: SparkSession, tables_dir: str, now: dt.datetime = DEFA
     )["mae"]
     promoted = champion is None or challenger < champion
     out = new_run_dir(spark, "compare_models")
-    runs = read_table(spark, tables_dir, "model_runs").dropDuplicates(["run_id"])
-    if promoted:
-        runs = runs.withColumn(
-            "stage",
-            F.when((F.col("name") == STACK_NAME) & (F.col("stage") == "Production"), F.lit("Archived")).otherwise(
-                F.col("stage")
-            ),
-        )
-    write_snapshot(runs, f"{out}/model_runs")
-    write_report(spark, out, "comparison", {"run_id": run["run_id"], "promoted": promoted})
+    metrics = {k: v for k, v in run["metrics"].items() if isinstance(v, (int, float))}
+    version = _runs_snapshot(
+        spark, tables_dir, out, STACK_NAME, run["run_id"], {"compared_with": "district_baseline"}, metrics,
+        run["model_path"], promoted, now,
+    )
+    write_report(spark, out, "comparison", {"run_id": run["run_id"], "version": version, "promoted": promoted})
     return spark.createDataFrame(
         [(float(champion) if champion is not None else None, float(challenger), bool(promoted))],
         "champion_mae double, challenger_mae double, promoted boolean",

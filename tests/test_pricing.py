@@ -1,6 +1,7 @@
 """Price models: reference SQL for the deterministic jobs, invariants of
 splits, folds and encodings, and acceptance of the trained models."""
 
+import glob
 import os
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from plotwise.operators import pricing as ops
 from plotwise.plans import pricing, pricing_sql
+from plotwise.sources import work_root
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -89,6 +91,11 @@ def test_stack_runs_and_is_reused(spark, tables_small):
     assert holdout.count() == pricing.train_stack_fold_average(spark, tables_small).count()
     cmp = pricing.compare_models(spark, tables_small).first()
     assert cmp.promoted == (cmp.challenger_mae < cmp.champion_mae)
+    runs_dirs = sorted(glob.glob(f"{work_root(spark)}/compare_models/*/model_runs"))
+    runs = spark.read.parquet(runs_dirs[-1]).where(F.col("name") == pricing.STACK_NAME)
+    production = runs.where(F.col("stage") == "Production").collect()
+    if cmp.promoted:
+        assert [r.run_id for r in production] == [run["run_id"]]
     a = pricing.predict_prices(spark, tables_small).orderBy("request_id").collect()
     b = pricing.predict_prices(spark, tables_small).orderBy("request_id").collect()
     assert [r.predicted_price for r in a] == [r.predicted_price for r in b]
