@@ -100,3 +100,16 @@ def test_stack_runs_and_is_reused(spark, tables_small):
     b = pricing.predict_prices(spark, tables_small).orderBy("request_id").collect()
     assert [r.predicted_price for r in a] == [r.predicted_price for r in b]
     assert all(r.predicted_price is not None and r.predicted_price > 0 for r in a)
+
+
+@pytest.mark.parametrize(
+    "job,seed", [(pricing.train_single_booster, ops.BOOSTER_SEED), (pricing.train_boosted_early_stop, ops.STACK_SEED)],
+    ids=["single_booster", "early_stop"],
+)
+def test_boosters_beat_mean_predictor(spark, tables_mid, job, seed):
+    pred = job(spark, tables_mid)
+    rows = ops.split(pricing.training_rows(spark, tables_mid), seed)
+    mean_mae = ops.mean_predictor_mae(rows.where(~F.col("is_holdout")), rows.where(F.col("is_holdout")))
+    mae = pred.agg(F.avg(F.abs(F.col("price") - F.col("predicted_price")))).first()[0]
+    assert pred.count() == rows.where(F.col("is_holdout")).count()
+    assert mae < mean_mae
