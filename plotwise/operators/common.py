@@ -68,3 +68,12 @@ def consecutive_ids(df: DataFrame, order_cols: list, start: int, name: str = "id
     return numbered.withColumn(
         name, (F.lit(start) + F.col("_offset") + F.col("_mid") - F.col("_first")).cast("bigint")
     ).drop("_mid", "_part", "_n", "_first", "_offset")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """`df` over at least the cluster's default parallelism. A table stored in
+    a few files would otherwise run a heavy per-row step (page parsing, pair
+    scoring) in a few tasks; tables with more partitions are left as they are,
+    so large inputs pay no extra shuffle."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(parallelism) if df.rdd.getNumPartitions() < parallelism else df
