@@ -1,7 +1,9 @@
 """Passages of a benchmark inside a corpus, by a positional inverted index.
 
-The index has a posting (term, document, position) for every corpus word that
-the benchmark uses, and is stored. Each run of benchmark words that counts as a
+The index has a posting (term, document, position) for every place of the corpus
+where a term of the benchmark begins, and is stored. A term is three words in a
+row (all words of an item that has fewer), as single words would put a large
+part of any corpus into the index. Each run of benchmark words that counts as a
 leak is looked up by its rarest term: a posting of that term says where in a
 document the run would have to begin. The other terms' postings are then
 intersected at their own offsets from there, so that a phrase is found only if
@@ -17,7 +19,8 @@ from plotwise.sources.tables import new_run_dir, write_snapshot
 
 # What separates words: ASCII other than letters and digits.
 _GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_MATCH = ["item", "item_key", "doc", "shift_of_item"]
+_MATCH = ["item", "item_key", "doc", "shift_of_item", "n", "size"]
+TERM_WORDS = 3
 
 
 def words_of(text: Column) -> Column:
@@ -28,8 +31,16 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(lowered, F.lit("")), _GAPS), lambda word: word != "")
 
 
+def _terms_at(words: Column, size: Column | int) -> Column:
+    """For each place of `words` where `size` words begin, their hash."""
+    hashed = F.transform(words, lambda word: F.xxhash64(word))
+    starts = F.sequence(F.lit(1), F.size(words) - size + 1)
+    terms = F.transform(F.array(hashed), lambda known: F.transform(starts, lambda i: F.xxhash64(F.slice(known, i, size))))[0]
+    return F.when(F.size(words) >= size, terms).otherwise(F.array().cast("array<bigint>"))
+
+
 class PhraseIndex:
-    """Positional postings of `docs` for the words of `items`.
+    """Positional postings of `docs` for the terms of `items`.
 
     `items` without a word are never found. Items that share an id are looked up
     separately and reported under that id. Rows of `docs` that share an id are
@@ -38,76 +49,88 @@ class PhraseIndex:
 
     def __init__(self, docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  item_id_col: str = "item_id", item_text_col: str = "text") -> None:
-        spark = docs.sparkSession
-        folder = new_run_dir(spark, "phrase_index")
+        folder = new_run_dir(docs.sparkSession, "phrase_index")
         item = F.col(item_id_col).cast("string")
-        listed = items.select(item.alias("item"), F.xxhash64(item, F.col(item_text_col)).alias("item_key"), words_of(F.col(item_text_col)).alias("words")).distinct()
-        phrases = listed.select("item", "item_key", F.size("words").alias("n"), F.posexplode("words").alias("at", "word"))
-        self.phrases = write_snapshot(phrases.withColumn("term", F.xxhash64("word")), f"{folder}/phrases")
-        terms = write_snapshot(self.phrases.select("word", "term").distinct(), f"{folder}/terms")
-        words = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc"), F.posexplode(words_of(F.col(text_col))).alias("pos", "word"))
-        self.postings = write_snapshot(words.join(terms, "word").select("term", "doc", "pos"), f"{folder}/postings")
+        phrases = (
+            items.select(item.alias("item"), F.xxhash64(item, F.col(item_text_col)).alias("item_key"), words_of(F.col(item_text_col)).alias("words"))
+            .where(F.size("words") > 0)
+            .distinct()
+            .withColumn("size", F.least(F.size("words"), F.lit(TERM_WORDS)))
+            .select("item", "item_key", "size", F.size("words").alias("n"), F.posexplode(_terms_at(F.col("words"), F.col("size"))).alias("at", "term"))
+        )
+        self.phrases = write_snapshot(phrases, f"{folder}/phrases")
+        wanted = write_snapshot(self.phrases.select("size", "term").distinct(), f"{folder}/terms")
+        sizes = sorted(r["size"] for r in wanted.select("size").distinct().collect())  # three at most
+        texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc"), words_of(F.col(text_col)).alias("words"))
+        postings = docs.sparkSession.createDataFrame([], "term bigint, doc bigint, pos int")
+        for size in sizes:
+            begun = texts.select("doc", F.posexplode(_terms_at(F.col("words"), size)).alias("pos", "term"))
+            postings = postings.unionByName(begun.join(wanted.where(F.col("size") == size).select("term"), "term"))
+        self.postings = write_snapshot(postings, f"{folder}/postings")
 
     def _anchors(self, window: int) -> DataFrame:
         """For each run of `window` words of an item (an item of fewer is one run),
         its rarest term; runs with a term that the corpus lacks are left out. Runs
-        that share an anchor are one row, `low` to `high` their first and last word."""
+        that share an anchor are one row, `low` to `high` their first and last term."""
         known = self.postings.groupBy("term").agg(F.count("doc").alias("found"))
-        run = Window.partitionBy("item_key").orderBy("at").rowsBetween(0, window - 1)
-        length = F.least(F.col("n"), F.lit(window))
+        run = Window.partitionBy("item_key").orderBy("at").rowsBetween(0, max(0, window - TERM_WORDS))
         return (
             self.phrases.join(known, "term", "left")
             .withColumn("rarest", F.min(F.struct(F.coalesce("found", F.lit(0)).alias("found"), "at", "term")).over(run))
-            .where((F.col("at") + length <= F.col("n")) & (F.col("rarest.found") > 0))
+            .withColumn("last", F.col("at") + F.least(F.col("n"), F.lit(window)) - F.col("size"))
+            .where((F.col("last") + F.col("size") <= F.col("n")) & (F.col("rarest.found") > 0))
             .groupBy("item", "item_key", F.col("rarest.at").alias("anchor"), F.col("rarest.term").alias("term"))
-            .agg(F.min("at").alias("low"), F.max(F.col("at") + length - 1).alias("high"))
+            .agg(F.min("at").alias("low"), F.max("last").alias("high"))
         )
 
     def _matches(self, anchors: DataFrame, slack: int) -> DataFrame:
-        """`item, item_key, doc, shift_of_item, at, pos, n`: words `low` to `high` of an
-        item found in a document up to `slack` places from where an anchor puts them."""
+        """`item, item_key, doc, shift_of_item, n, size, at, pos`: terms `low` to `high`
+        of an item found in a document up to `slack` places from where an anchor
+        puts them."""
         starts = self.postings.join(anchors, "term").select(
             "item", "item_key", "doc", (F.col("pos") - F.col("anchor")).alias("shift_of_item"), "low", "high"
         )
         starts = write_snapshot(starts, new_run_dir(self.postings.sparkSession, "phrase_starts"))
         near = self.postings.join(starts.select("doc").distinct(), "doc", "left_semi")
-        places = F.explode(F.sequence(F.lit(-slack), F.lit(slack)))
         expected = (
-            starts.join(self.phrases.select("item_key", "n", "at", "term"), "item_key")
+            starts.join(self.phrases.drop("item"), "item_key")
             .where("at between low and high")
-            .select(*_MATCH, "n", "at", "term", places.alias("off"))
+            .select(*_MATCH, "at", "term", F.explode(F.sequence(F.lit(-slack), F.lit(slack))).alias("off"))
             .withColumn("pos", F.col("shift_of_item") + F.col("at") + F.col("off"))
             .distinct()
         )
-        return expected.join(near, ["doc", "pos", "term"]).select(*_MATCH, "n", "at", "pos")
+        return expected.join(near, ["doc", "pos", "term"]).select(*_MATCH, "at", "pos")
 
     def exact(self, window: int = 10) -> DataFrame:
         """`doc, item, first, last`: the places in documents that hold at least
-        `window` consecutive words of an item, or all of a shorter item."""
+        `window` consecutive words of an item, or all of a shorter item. `window`
+        is three or more."""
         in_order = Window.partitionBy(*_MATCH).orderBy("at")
         return (
             self._matches(self._anchors(window), 0)
             .distinct()
             .withColumn("run", F.col("at") - F.row_number().over(in_order))
-            .groupBy(*_MATCH, "run", "n")
-            .agg(F.min("pos").alias("first"), F.max("pos").alias("last"))
+            .groupBy(*_MATCH, "run")
+            .agg(F.min("pos").alias("first"), (F.max("pos") + F.col("size") - 1).alias("last"))
             .where(F.col("last") - F.col("first") + 1 >= F.least(F.col("n"), F.lit(window)))
             .select("doc", "item", "first", "last")
             .distinct()
         )
 
-    def nearby(self, window: int = 10, slack: int = 2, least_share: float = 0.8) -> DataFrame:
-        """`doc, item, first, last, share`: places where `least_share * window` words
-        of an item stand near each other, each within `slack` places of its own,
-        so that a few changed, added or missing words don't hide a passage. Every
-        third of a window has an anchor, so one is left when others changed."""
+    def nearby(self, window: int = 10, slack: int = 2, least_share: float = 0.6) -> DataFrame:
+        """`doc, item, first, last, share`: places that have at least `least_share` of
+        the terms of `window` words of an item near each other, each within `slack`
+        places of its own, so that a few changed, added or missing words don't hide
+        a passage. Every stretch of `window / 2` words has an anchor, so one is left
+        when others changed."""
         reach = F.lit(window - 1)
-        anchors = self._anchors(max(1, window // 3)).withColumns({"low": F.col("anchor") - reach, "high": F.col("anchor") + reach})
+        anchors = self._anchors(max(TERM_WORDS, window // 2)).withColumns({"low": F.col("anchor") - reach, "high": F.col("anchor") + reach})
+        terms = F.least(F.col("n"), F.lit(window)) - F.col("size") + 1
         return (
             self._matches(anchors, slack)
-            .groupBy(*_MATCH, "n")
-            .agg(F.size(F.collect_set("at")).alias("found"), F.min("pos").alias("first"), F.max("pos").alias("last"))
-            .withColumn("share", F.least(F.lit(1.0), F.col("found") / F.least(F.col("n"), F.lit(window))))
+            .groupBy(*_MATCH)
+            .agg(F.size(F.collect_set("at")).alias("found"), F.min("pos").alias("first"), (F.max("pos") + F.col("size") - 1).alias("last"))
+            .withColumn("share", F.least(F.lit(1.0), F.col("found") / terms))
             .where(F.col("share") >= least_share)
             .groupBy("doc", "item")
             .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.max("share").alias("share"))
