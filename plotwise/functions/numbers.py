@@ -72,9 +72,9 @@ def room_count(text: Column) -> Column:
 
 
 def lenient_double(text: Column) -> Column:
-    """Text to double; unreadable text and NaN become null."""
-    v = strip_ws(text).try_cast("double")
-    return F.when(~F.isnan(v), v)
+    """Decimal text to double; anything else, such as `21.0d` or `Infinity`, is null."""
+    v = strip_ws(text)
+    return F.when(v.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), v.try_cast("double"))
 
 
 def price_per_area(price: Column, area: Column) -> Column:

@@ -118,8 +118,9 @@ def approx_distinct_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def listing_price_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Listings scraped more than once: the number of scrapes, the first and
-    latest parsed price (by arrival) and the change, to follow price drops.
+    """Listings scraped more than once with a readable price: the number of those
+    scrapes, the first and latest price (by arrival) and the change, to follow
+    price drops. Scrapes without a readable price say nothing about it.
 
     Exact copies of a row (equal seq) count once. Two aggregation levels,
     each combined map-side, so a listing re-scraped very often costs no more
@@ -129,7 +130,7 @@ def listing_price_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     priced = raw.select(
         "source", "url_id", "seq", vn_price(F.col("price"), vn_area(F.col("area"))).alias("price")
     )
-    per_row = priced.groupBy("source", "url_id", "seq").agg(F.first("price").alias("price"))
+    per_row = priced.where("price > 0").groupBy("source", "url_id", "seq").agg(F.first("price").alias("price"))
     per_listing = per_row.groupBy("source", "url_id").agg(
         F.count(F.lit(1)).alias("scrapes"),
         F.min("seq").alias("first_seq"),

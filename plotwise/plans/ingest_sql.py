@@ -285,11 +285,11 @@ FROM raw_listings
 PRICE_REVISIONS = f"""
 WITH p AS (SELECT source, url_id, seq, {_price('price', _number('area'))} AS price FROM raw_listings
            WHERE url_id IS NOT NULL),
-r AS (SELECT source, url_id, seq, first(price) AS price FROM p GROUP BY source, url_id, seq),
+r AS (SELECT source, url_id, seq, first(price) AS price FROM p WHERE price > 0 GROUP BY source, url_id, seq),
 l AS (SELECT source, url_id, count(*) AS scrapes, min(seq) AS first_seq, max(seq) AS last_seq,
              arg_min(price, seq) AS first_price, arg_max(price, seq) AS last_price
       FROM r GROUP BY source, url_id)
 SELECT *, last_price - first_price AS price_change,
-  CASE WHEN first_price = 0 THEN NULL ELSE (last_price - first_price) / first_price END AS change_share
+  (last_price - first_price) / first_price AS change_share
 FROM l WHERE scrapes > 1
 """

@@ -13,9 +13,12 @@ from __future__ import annotations
 import datetime as dt
 import json
 import threading
+import time
 import uuid
+import zlib
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import (
     GBTRegressionModel,
@@ -131,34 +134,40 @@ def price_request_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def data_key(spark: SparkSession, tables_dir: str) -> str:
-    """Checksum of the listings table: row count and the sum of row hashes."""
+    """What a stored model depends on: the listings table (row count and sum of
+    row hashes) and the learners' settings."""
+    settings = {n: sorted((p.name, str(v)) for p, v in e.extractParamMap().items()) for n, e in pricing.stack_learners().items()}
     listings = read_table(spark, tables_dir, "listings")
     row = listings.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*listings.columns).cast("decimal(38,0)"))).first()
-    return f"{row[0]}-{row[1]}"
+    return f"{row[0]}-{row[1]}-{zlib.crc32(json.dumps(settings).encode())}"
 
 
 def _registry(spark) -> str:
     return f"{work_root(spark)}/model_registry"
 
 
+_RUNS = (
+    "run_id string, name string, data_key string, model_path string, started_at timestamp_ntz, "
+    "promoted boolean, metrics string, registered_ns bigint"
+)
+
+
 def _register(spark, record: dict) -> None:
-    schema = (
-        "run_id string, name string, data_key string, model_path string, started_at timestamp_ntz, "
-        "promoted boolean, metrics string"
-    )
     row = [(record["run_id"], record["name"], record["data_key"], record["model_path"], record["started_at"],
-            record["promoted"], json.dumps(record["metrics"]))]
+            record["promoted"], json.dumps(record["metrics"]), time.time_ns())]
     with _REGISTRY_LOCK:
-        spark.createDataFrame(row, schema).write.mode("append").parquet(f"{_registry(spark)}/runs")
+        spark.createDataFrame(row, _RUNS).write.mode("append").parquet(f"{_registry(spark)}/runs")
 
 
 def latest_run(spark: SparkSession, name: str, key: str) -> dict | None:
-    path = f"{_registry(spark)}/runs"
+    """The run of that name and key that was registered last, if any."""
     try:
-        runs = spark.read.parquet(path)
-    except Exception:
+        runs = spark.read.schema(_RUNS).parquet(f"{_registry(spark)}/runs")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    row = runs.where((F.col("name") == name) & (F.col("data_key") == key)).orderBy(F.col("started_at").desc()).first()
+    row = runs.where((F.col("name") == name) & (F.col("data_key") == key)).orderBy(F.col("registered_ns").desc_nulls_last()).first()
     return None if row is None else row.asDict()
 
 
@@ -399,26 +408,28 @@ def train_boosted_early_stop(spark: SparkSession, tables_dir: str, max_rounds: i
 
     Boosting is deterministic here (no subsampling), so a model of k rounds
     equals the first k rounds of a longer one: rounds are grown in doubling
-    chunks until the best round is `patience` rounds behind, then the model
+    chunks until `patience` rounds in a row bring nothing, then the model
     is refitted at the best round.
     """
     out = new_run_dir(spark, "train_boosted_early_stop")
     rows = pricing.split(_rows(spark, tables_dir), pricing.STACK_SEED)
-    indexed = StringIndexer(inputCols=["district", "legal"], outputCols=["district_ix", "legal_ix"],
-                            handleInvalid="keep").fit(rows.where(~F.col("is_holdout"))).transform(rows)
+    indexer = StringIndexer(inputCols=["district", "legal"], outputCols=["district_ix", "legal_ix"],
+                            handleInvalid="keep").fit(rows.where(~F.col("is_holdout")))
+    bins = max(128, *(len(labels) + 1 for labels in indexer.labelsArray))  # one for each category and one for unseen ones
+    indexed = indexer.transform(rows)
     cols = ["area", "number_of_bedrooms", "number_of_toilets", "district_ix", "legal_ix", "lat", "lon", "property_type_id"]
     assembled = pricing.with_label(VectorAssembler(inputCols=cols, outputCol="fvec").transform(indexed)).persist()
     fit = pricing.sized_for_fitting(assembled.where(~F.col("is_holdout")))
     holdout = pricing.sized_for_fitting(assembled.where(F.col("is_holdout")))
     rounds = min(first_rounds, max_rounds)
     while True:
-        model = pricing.early_stop_booster(max_rounds=rounds).fit(fit)
+        model = pricing.early_stop_booster(max_rounds=rounds, max_bins=bins).fit(fit)
         errors = model.evaluateEachIteration(holdout, "squared")
-        best = min(range(len(errors)), key=lambda i: errors[i]) + 1
-        if best + patience <= rounds or rounds >= max_rounds:
+        best, stalled = pricing.best_round(errors, patience)
+        if stalled or rounds >= max_rounds:
             break
         rounds = min(max_rounds, rounds * 2)
-    final = model if best == rounds else pricing.early_stop_booster(max_rounds=best).fit(fit)
+    final = model if best == rounds else pricing.early_stop_booster(max_rounds=best, max_bins=bins).fit(fit)
     pred = final.transform(holdout).select(
         "url_id", "price", pricing.to_price(F.col("prediction")).alias("predicted_price")
     )

@@ -24,18 +24,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for job outputs and checkpoints.
 
-    Taken from `spark.checkpoint.dir`. When a session has none (a local
-    session), the warehouse folder is used instead and also registered as the
-    checkpoint folder, so `DataFrame.checkpoint()` works.
+    Taken from `spark.checkpoint.dir`, or from the folder set with
+    `SparkContext.setCheckpointDir`. There is no default: a folder that only
+    one machine sees would lose data on a cluster.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = f"{warehouse.rstrip('/')}/plotwise-work"
-        spark.conf.set(CHECKPOINT_CONF, root)
-        spark.sparkContext.setCheckpointDir(root)
+        raise ValueError(f"start the session with {CHECKPOINT_CONF} set to a folder that all machines share")
     return root.rstrip("/")
 
 
