@@ -18,7 +18,6 @@ import uuid
 import zlib
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import (
     GBTRegressionModel,
@@ -36,6 +35,7 @@ from plotwise.operators.common import first_scalar, ntz, sized
 from plotwise.operators.criteria import dictionary_map
 from plotwise.plans.common import DEFAULT_RUN_TIME, write_report
 from plotwise.sources import new_run_dir, read_table, work_root, write_snapshot
+from plotwise.sources.tables import read_if_present
 
 STACK_NAME = "price_stack"
 BOOSTER_NAME = "price_booster"
@@ -161,12 +161,7 @@ def _register(spark, record: dict) -> None:
 
 def latest_run(spark: SparkSession, name: str, key: str) -> dict | None:
     """The run of that name and key that was registered last, if any."""
-    try:
-        runs = spark.read.schema(_RUNS).parquet(f"{_registry(spark)}/runs")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+    runs = read_if_present(spark, f"{_registry(spark)}/runs", _RUNS)
     row = runs.where((F.col("name") == name) & (F.col("data_key") == key)).orderBy(F.col("registered_ns").desc_nulls_last()).first()
     return None if row is None else row.asDict()
 

@@ -1,7 +1,7 @@
 """Pieces shared by the streaming jobs.
 
-Every stream reads a landing folder of Parquet files (one file per arrival,
-processed oldest first) and handles each micro-batch in `foreachBatch`. Its
+Every stream reads a landing folder of Parquet files and handles what arrived
+since its last run in `foreachBatch`. Its
 outputs go to an append-only sink table partitioned by `batch_id`. A
 micro-batch that is replayed after a failure reads only the sink rows of
 earlier batches, so it recomputes exactly the rows it wrote before; readers
@@ -14,15 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from plotwise.sources.tables import read_if_present
+
 
 def read_sink(spark: SparkSession, path: str, schema: StructType, before_batch: int | None = None) -> DataFrame:
     """Rows of a sink table (optionally only of batches before `before_batch`);
     an empty frame when nothing has been written yet."""
     full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
-    try:
-        df = spark.read.schema(full).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], full)
+    df = read_if_present(spark, path, full)
     if before_batch is not None:
         df = df.where(F.col("batch_id") < before_batch)
     return df
@@ -38,12 +37,12 @@ def run_stream(
     schema: StructType,
     checkpoint: str,
     handle_batch,
-    files_per_trigger: int = 1,
     name: str | None = None,
 ) -> None:
-    """Process everything that has landed so far, then stop (a restartable
-    `availableNow` run)."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
+    """Process everything that has landed so far as one batch, then stop (a
+    restartable `availableNow` run). The batch is put in order by its rows'
+    `seq`, so it doesn't matter in which files of an arrival they lie."""
+    stream = spark.readStream.schema(schema).parquet(landing)
     writer = stream.writeStream.foreachBatch(handle_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
