@@ -1,10 +1,9 @@
 """Search and subscription requests: validation, district resolution and
 query vectors.
 
-The district dictionary is a small, fixed dimension (one row per district of
-a province). It is turned into a literal map inside the plan, so every lookup
-is a column expression: requests are never shuffled or joined to resolve
-their district lists.
+The district dictionary grows with the districts that cleaning meets, so lists
+of districts are looked up with joins. Requests repeat the same lists, and each
+distinct list is looked up once.
 """
 
 from __future__ import annotations
@@ -15,51 +14,46 @@ from pyspark.sql import functions as F
 from plotwise.functions import classify_legal, search_type_code
 from plotwise.functions.labels import SEARCH_TYPE_CODES, USER_TYPES
 
-# The dictionary is embedded in the plan only up to this many entries.
-DICTIONARY_MAX_ENTRIES = 100_000
-
 VECTOR_COLUMNS = ["price", "area", "number_of_bedrooms", "number_of_toilets", "legal", "district_id", "property_type_id"]
 
 
-class DictionaryTooLarge(ValueError):
-    pass
+def ids_by_name(names: DataFrame) -> DataFrame:
+    """`entry, value`: the id of each district name (the smallest if it has several)."""
+    known = names.where(F.col("district_name").isNotNull() & F.col("district_id").isNotNull())
+    return known.groupBy(F.col("district_name").alias("entry")).agg(F.min("district_id").cast("int").alias("value"))
 
 
-def dictionary_map(names: DataFrame) -> Column:
-    """name -> id literal map of the district dictionary (size-checked)."""
-    n = names.count()
-    if n > DICTIONARY_MAX_ENTRIES:
-        raise DictionaryTooLarge(f"{n} dictionary entries exceed {DICTIONARY_MAX_ENTRIES}")
-    pairs = names.select("district_name", "district_id").where(F.col("district_name").isNotNull()).collect()
-    if not pairs:
-        return F.create_map().cast("map<string,int>")
-    return F.map_from_arrays(
-        F.array(*[F.lit(p[0]) for p in pairs]), F.array(*[F.lit(int(p[1])).cast("int") for p in pairs])
+def look_up_lists(rows: DataFrame, column: str, dictionary: DataFrame, name: str) -> DataFrame:
+    """`rows` with `name`: for each entry of the array `column`, in order, its value
+    in `dictionary` (`entry, value`; one row per entry), or null if it has none.
+    A null array stays null."""
+    lists = rows.select(F.col(column).alias("_list")).where(F.size("_list") > 0).distinct()
+    entries = lists.select("_list", F.posexplode("_list").alias("_at", "_entry"))
+    found = (
+        entries.join(dictionary, F.col("_entry") == F.col("entry"), "left")
+        .groupBy("_list")
+        .agg(F.sort_array(F.collect_list(F.struct("_at", "value"))).alias("_found"))
+        .select("_list", F.col("_found.value").alias(name))
     )
+    empty = F.when(F.size(column) == 0, F.array().cast("array<int>"))
+    return rows.join(found, F.col(column) == F.col("_list"), "left").drop("_list").withColumn(name, F.coalesce(name, empty))
 
 
-def known_ids(names: DataFrame) -> Column:
-    """Literal array of the dictionary's ids (size-checked)."""
-    n = names.count()
-    if n > DICTIONARY_MAX_ENTRIES:
-        raise DictionaryTooLarge(f"{n} dictionary entries exceed {DICTIONARY_MAX_ENTRIES}")
-    ids = [int(r[0]) for r in names.select("district_id").where(F.col("district_id").isNotNull()).collect()]
-    return F.array(*[F.lit(i) for i in ids]).cast("array<int>") if ids else F.array().cast("array<int>")
-
-
-def _unknown_names(districts: Column, mapping: Column) -> Column:
-    return F.filter(districts, lambda x: ~F.coalesce(F.map_contains_key(mapping, x), F.lit(False)))
+def _without_value(entries: str, values: str) -> Column:
+    """The entries of a list whose looked-up value is null."""
+    return F.filter(entries, lambda entry, i: F.get(F.col(values), i).isNull())
 
 
 def validate_criteria(requests: DataFrame, names: DataFrame) -> DataFrame:
-    """Requests with `error`: the first failing rule, null when valid.
+    """Requests with `error`, the first failing rule or null when valid, and
+    `requested_ids`, the ids of the requested districts in order.
 
     Both modes: missing fields, min above max for price and area, negative
     room counts. Search then checks legal label, property type, a non-empty
     district list and known districts; subscribe checks the channel, the
     district list, known districts, legal label and property type.
     """
-    mapping = dictionary_map(names)
+    requests = look_up_lists(requests, "districts", ids_by_name(names), "requested_ids")
     subscribe = F.col("mode") == "subscribe"
     search = F.col("mode") == "search"
     missing = F.lit(False)
@@ -69,7 +63,7 @@ def validate_criteria(requests: DataFrame, names: DataFrame) -> DataFrame:
     bad_legal = classify_legal(F.col("legal_status")) == -1
     bad_type = ~F.col("property_type").isin(*SEARCH_TYPE_CODES.keys())
     no_districts = F.size("districts") == 0
-    unknown = F.size(_unknown_names(F.col("districts"), mapping)) > 0
+    unknown = F.exists("requested_ids", lambda i: i.isNull())
     bad_channel = ~F.col("user_type").isin(*USER_TYPES)
     error = (
         F.when(missing, F.lit("missing_field"))
@@ -91,28 +85,26 @@ def validate_criteria(requests: DataFrame, names: DataFrame) -> DataFrame:
 
 def resolve_districts(requests: DataFrame, names: DataFrame) -> DataFrame:
     """District names to the ordered id list; names not found are listed."""
-    mapping = dictionary_map(names)
-    found = F.filter(F.transform("districts", lambda x: F.try_element_at(mapping, x)), lambda i: i.isNotNull())
-    unknown = _unknown_names(F.col("districts"), mapping)
-    return requests.where(F.col("districts").isNotNull()).select(
+    listed = look_up_lists(requests.where(F.col("districts").isNotNull()), "districts", ids_by_name(names), "requested_ids")
+    unknown = _without_value("districts", "requested_ids")
+    return listed.select(
         "request_id",
-        found.alias("district_ids"),
+        F.filter("requested_ids", lambda i: i.isNotNull()).alias("district_ids"),
         unknown.alias("unknown"),
         (F.size(unknown) == 0).alias("resolved"),
     )
 
 
-def criteria_vectors(validated: DataFrame, names: DataFrame) -> DataFrame:
+def criteria_vectors(validated: DataFrame) -> DataFrame:
     """One query vector per valid request and position in its district list.
     Ranges contribute their midpoints only."""
-    mapping = dictionary_map(names)
     valid = validated.where(F.col("error").isNull())
-    exploded = valid.select("*", F.posexplode("districts").alias("position", "district_name"))
+    exploded = valid.select("*", F.posexplode("requested_ids").alias("position", "district_id"))
     return exploded.select(
         "request_id",
         "mode",
         F.col("position").cast("int"),
-        F.try_element_at(mapping, F.col("district_name")).alias("district_id"),
+        "district_id",
         ((F.col("price_range.min_price") + F.col("price_range.max_price")) / 2).alias("price"),
         ((F.col("area_range.min_area") + F.col("area_range.max_area")) / 2).alias("area"),
         F.col("num_bedrooms").alias("number_of_bedrooms"),
@@ -125,11 +117,8 @@ def criteria_vectors(validated: DataFrame, names: DataFrame) -> DataFrame:
 def unpack_district_ids(subscriptions: DataFrame, names: DataFrame) -> DataFrame:
     """Comma-separated district ids as an ordered integer list; unreadable
     parts are dropped and ids missing from the dictionary listed."""
-    ids = known_ids(names)
     parts = F.transform(F.split(F.col("district_ids"), ","), lambda p: F.regexp_replace(p, r"(?U)^\s+|\s+$", "").try_cast("int"))
-    id_list = F.filter(parts, lambda x: x.isNotNull())
-    return subscriptions.select(
-        "id",
-        id_list.alias("district_id_list"),
-        F.filter(id_list, lambda x: ~F.array_contains(ids, x)).alias("unknown_ids"),
-    )
+    listed = subscriptions.select("id", F.filter(parts, lambda x: x.isNotNull()).alias("district_id_list"))
+    known = names.select(F.col("district_id").cast("int").alias("entry"), F.col("district_id").cast("int").alias("value"))
+    found = look_up_lists(listed, "district_id_list", known.dropna().distinct(), "known")
+    return found.select("id", "district_id_list", _without_value("district_id_list", "known").alias("unknown_ids"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plotwise.functions import legal_digest_label
-from plotwise.operators.common import ntz, sized
+from plotwise.operators.common import ntz
 
 # Message texts (Vietnamese, as the users read them).
 EMAIL_SUBJECT = "Tin bất động sản phù hợp với tiêu chí của bạn"
@@ -37,11 +37,11 @@ def markdown_escape(c: Column) -> Column:
 
 
 def match_details(matches: DataFrame, listings: DataFrame) -> DataFrame:
-    """Match rows with the listing fields a message shows. The match rows
-    (at most k per subscription and district) are broadcast when their count
-    is within bound, so the listings are read without a shuffle."""
+    """Match rows with the listing fields a message shows. Every match has its
+    listing, so the join is an inner one, which can broadcast the matches (at
+    most k per subscription and district) and leave the listings in place."""
     shown = listings.select("url_id", "title", "price", "area", "number_of_bedrooms", "number_of_toilets", "url")
-    return shown.join(sized(matches), "url_id", "right")
+    return shown.join(matches, "url_id")
 
 
 def criteria_line_html(subscriptions: DataFrame) -> DataFrame:
@@ -137,7 +137,7 @@ def search_replies(ranked: DataFrame, listings: DataFrame, names: DataFrame) ->
         legal_digest_label(F.col("legal")).alias("legal_label"),
     )
     dim = names.select("district_id", F.col("district_name"))
-    rows = shown.join(sized(ranked), "url_id", "right").join(sized(dim), "district_id", "left")
+    rows = shown.join(ranked, "url_id").join(dim, "district_id", "left")
     line = F.concat(
         F.col("rank").cast("string"), F.lit(". "), F.coalesce(F.col("title"), F.lit("")), F.lit(" — "),
         F.format_number(F.col("price"), 2), F.lit(f" {PRICE_UNIT}, "), F.format_number(F.col("area"), 1),

@@ -32,7 +32,7 @@ from plotwise.functions import merge_district_halves, price_legal_code, price_ty
 from plotwise.functions.labels import PRICE_LEGAL_CODES, PRICE_TYPE_CODES
 from plotwise.operators import pricing
 from plotwise.operators.common import first_scalar, ntz, sized
-from plotwise.operators.criteria import dictionary_map
+from plotwise.operators.criteria import ids_by_name
 from plotwise.plans.common import DEFAULT_RUN_TIME, write_report
 from plotwise.sources import new_run_dir, read_table, work_root, write_snapshot
 from plotwise.sources.tables import read_if_present
@@ -88,7 +88,8 @@ def district_baseline_metrics(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def validated_price_requests(requests: DataFrame, names: DataFrame) -> DataFrame:
-    mapping = dictionary_map(names)
+    ids = ids_by_name(names)
+    requests = requests.join(ids, requests.district == ids.entry, "left").drop("entry").withColumnRenamed("value", "district_id")
     missing = F.lit(False)
     for c in ["area", "number_of_bedrooms", "number_of_toilets", "legal", "district", "property_type"]:
         missing = missing | F.col(c).isNull()
@@ -96,11 +97,11 @@ def validated_price_requests(requests: DataFrame, names: DataFrame) -> DataFrame
         F.when(missing, F.lit("missing_field"))
         .when(F.col("area") <= 0, F.lit("non_positive_area"))
         .when((F.col("number_of_bedrooms") < 0) | (F.col("number_of_toilets") < 0), F.lit("negative_rooms"))
-        .when(~F.coalesce(F.map_contains_key(mapping, F.col("district")), F.lit(False)), F.lit("unknown_district"))
+        .when(F.col("district_id").isNull(), F.lit("unknown_district"))
         .when(~F.col("legal").isin(*PRICE_LEGAL_CODES.keys()), F.lit("invalid_legal"))
         .when(~F.col("property_type").isin(*PRICE_TYPE_CODES.keys()), F.lit("invalid_property_type"))
     )
-    return requests.withColumn("error", error).withColumn("district_id", F.try_element_at(mapping, F.col("district")))
+    return requests.withColumn("error", error)
 
 
 def validate_price_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from plotwise.operators import criteria
 from plotwise.operators import matching as ops
 from plotwise.operators.common import consecutive_ids
 from plotwise.plans import matching, matching_sql
@@ -96,3 +97,14 @@ def test_digests_cover_routed_recipients(spark, folder):
     assert box.count() == routed.count()
     bodies = [r.body for r in box.where(F.col("channel") == "email").collect()]
     assert all(b.startswith("<html>") and b.count("<table>") >= 1 for b in bodies)
+
+
+def test_districts_beyond_100_000_are_resolved(spark):
+    # Names and requests are made up for the test.
+    names = spark.range(150_000).select(F.col("id").cast("int").alias("district_id"), F.format_string("Quận %d", "id").alias("district_name"))
+    requests = spark.createDataFrame(
+        [(1, ["Quận 149999", "Nowhere", "Quận 0"]), (1, ["Quận 5", None, "Quận 5"]), (2, []), (3, None)],
+        "request_id int, districts array<string>",
+    )
+    found = {(r.request_id, tuple(r.district_ids), tuple(r.unknown), r.resolved) for r in criteria.resolve_districts(requests, names).collect()}
+    assert found == {(1, (149999, 0), ("Nowhere",), False), (1, (5, 5), (None,), False), (2, (), (), True)}
