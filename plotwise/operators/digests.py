@@ -22,6 +22,8 @@ EMAIL_COLUMNS = ["#", "Tiêu đề", "Giá (tỷ VND)", "Diện tích (m²)", "P
                  "Độ phù hợp", "Liên kết"]
 CHAT_HEADING = "*Tin phù hợp hôm nay*"
 SEARCH_HEADING = "Kết quả tìm kiếm"
+NOTHING_FOUND = "Không tìm thấy tin nào phù hợp với tiêu chí của bạn."
+REJECTED = "Không thể tìm kiếm vì yêu cầu chưa hợp lệ"
 PRICE_UNIT = "tỷ VND"
 
 
@@ -166,6 +168,17 @@ def search_replies(ranked: DataFrame, listings: DataFrame, names: DataFrame) ->
     )
 
 
+def answer_all(searches: DataFrame, replies: DataFrame) -> DataFrame:
+    """A reply to every validated search: its listings, or word that nothing fits
+    or that the request was rejected, with the failed rule."""
+    asked = searches.select(F.col("request_id").cast("bigint").alias("asked_id"), "error").distinct()
+    text = F.when(F.col("error").isNotNull(), F.concat(F.lit(f"{REJECTED} ("), "error", F.lit(").")))
+    return asked.join(replies, F.col("asked_id") == F.col("ref_id"), "left").select(
+        F.lit("search").alias("channel"), "user_id", F.col("asked_id").alias("ref_id"),
+        F.coalesce(text, "text", F.lit(NOTHING_FOUND)).alias("text"),
+    )
+
+
 def outbox(emails: DataFrame, chats: DataFrame, now: dt.datetime) -> DataFrame:
     """Messages ready to send: one row per message."""
     e = emails.select("channel", "user_id", "subscription_id", "subject", "body")

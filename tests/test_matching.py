@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from plotwise.operators import criteria
+from plotwise.operators import criteria, digests
 from plotwise.operators import matching as ops
 from plotwise.operators.common import consecutive_ids
 from plotwise.plans import matching, matching_sql
@@ -108,3 +108,14 @@ def test_districts_beyond_100_000_are_resolved(spark):
     )
     found = {(r.request_id, tuple(r.district_ids), tuple(r.unknown), r.resolved) for r in criteria.resolve_districts(requests, names).collect()}
     assert found == {(1, (149999, 0), ("Nowhere",), False), (1, (5, 5), (None,), False), (2, (), (), True)}
+
+
+def test_every_search_gets_a_reply(spark, folder):
+    replies = matching.chat_digests(spark, folder).where(F.col("channel") == "search").select("ref_id", "text").toPandas()
+    errors = matching.validate_criteria(spark, folder).where(F.col("mode") == "search").toPandas()
+    assert set(replies.ref_id) == set(errors.request_id)
+    assert replies.text.str.strip().str.len().gt(0).all()
+    rejected = replies.text.str.startswith(digests.REJECTED)
+    assert set(replies.ref_id[rejected]) == set(errors.request_id[errors.error.notna()])
+    found = set(replies.ref_id[replies.text.str.startswith(digests.SEARCH_HEADING)])
+    assert found == {r.request_id for r in matching.search_listings(spark, folder).select("request_id").distinct().collect()}
