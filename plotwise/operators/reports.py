@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plotwise.functions import legal_report_label, merge_district_halves, price_per_area
+from plotwise.functions import legal_report_label, merge_district_halves, normalize_id, price_per_area
 from plotwise.operators.common import sized
+from plotwise.operators.loading import ledger_source
+from plotwise.operators.quantiles import exact_quantiles
 
 REPORT_REQUIRED = ["area", "price", "lat", "lon", "district_name", "property_type", "property_type_id"]
 REPORT_COLUMNS = [
@@ -26,9 +28,10 @@ class ReportInputError(ValueError):
     """The listings table cannot feed the reports."""
 
 
-def report_base(listings: DataFrame, check_rows: bool = True) -> DataFrame:
+def report_base(listings: DataFrame, check_rows: bool = True, extra: tuple[str, ...] = ()) -> DataFrame:
     """Rows usable for reports: required columns present and non-null;
-    sentinels and unavailable listings stay; district halves merged."""
+    sentinels and unavailable listings stay; district halves merged. `extra`
+    names further columns to keep."""
     missing = [c for c in REPORT_REQUIRED if c not in listings.columns]
     if missing:
         raise ReportInputError(f"listings lack columns {missing}")
@@ -38,7 +41,7 @@ def report_base(listings: DataFrame, check_rows: bool = True) -> DataFrame:
     base = listings.where(present).withColumn(
         "district_name", merge_district_halves(F.col("district_name"))
     )
-    base = base.select(*REPORT_COLUMNS)
+    base = base.select(*REPORT_COLUMNS, *extra)
     if check_rows and base.isEmpty():
         raise ReportInputError("no listing rows usable for reports")
     return base
@@ -125,6 +128,30 @@ def value_histograms(base: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     )
 
 
+def posting_dates(ledger: DataFrame) -> DataFrame:
+    """`source, url_id, posted_date`: each listing's date from its latest crawl that
+    has one."""
+    crawls = ledger.where(F.col("posted_date").isNotNull()).select(
+        ledger_source(F.col("source_id")).alias("source"), normalize_id(F.col("id")).alias("url_id"), "posted_date", "seq"
+    )
+    return crawls.groupBy("source", "url_id").agg(F.max_by("posted_date", "seq").alias("posted_date"))
+
+
+def district_price_trend(base: DataFrame, dates: DataFrame) -> DataFrame:
+    """Listings and their exact median price per m² (million VND) by district and
+    month of posting. `base` has `source`; listings without a posting date or a
+    positive, finite price and area are left out."""
+    usable = [(F.col(c) > 0) & (F.col(c) < float("inf")) for c in ("price", "area")]
+    priced = base.where(usable[0] & usable[1]).join(dates, ["source", "url_id"]).select(
+        "district_name", F.trunc("posted_date", "month").alias("month"), (F.col("price") * 1000 / F.col("area")).alias("per_m2")
+    )
+    medians = exact_quantiles(priced, "per_m2", [0.5], ["district_name", "month"])
+    counts = priced.groupBy("district_name", "month").agg(F.count(F.lit(1)).alias("listings"))
+    return counts.join(medians, ["district_name", "month"]).select(
+        "district_name", "month", "listings", F.col("value").alias("median_price_per_m2")
+    )
+
+
 def avg_price_by_district(base: DataFrame, allowed: DataFrame) -> DataFrame:
     """Mean price and row count of each district on the allow-list."""
     names = allowed.select(F.col("district_name")).distinct()

@@ -109,7 +109,7 @@ SELECT seq, url_id,
 FROM raw_listings WHERE source = 'beta'
 """
 
-_LEDGER_ID = "regexp_replace(" + _ws_trim("id") + ", '^([0-9]+)\\.0$', '\\1')"
+LEDGER_ID = "regexp_replace(" + _ws_trim("id") + ", '^([0-9]+)\\.0$', '\\1')"
 
 LEDGER_URL_IDS = f"""
 WITH d AS (
@@ -117,7 +117,7 @@ WITH d AS (
     CASE WHEN source_id = 1 THEN nullif(regexp_extract(url, '(pr[0-9]+)', 1), '')
          WHEN source_id = 3 THEN nullif(regexp_extract(url, '/([0-9]+)\\.htm', 1), '') END AS id_from_url
   FROM crawl_ledger)
-SELECT seq, id_from_url, coalesce(id_from_url = {_LEDGER_ID}, false) AS matches FROM d
+SELECT seq, id_from_url, coalesce(id_from_url = {LEDGER_ID}, false) AS matches FROM d
 """
 
 NORMALIZED_ROWS = f"""
@@ -191,7 +191,7 @@ CLEAN_ROWS = f"WITH {_CLEAN_CTES} SELECT * FROM clean"
 
 _CATALOG_CTES = f"""
 cat0 AS (
-  SELECT CASE source_id WHEN 1 THEN 'alpha' WHEN 3 THEN 'beta' END AS source, {_LEDGER_ID} AS url_id, url, seq
+  SELECT CASE source_id WHEN 1 THEN 'alpha' WHEN 3 THEN 'beta' END AS source, {LEDGER_ID} AS url_id, url, seq
   FROM crawl_ledger WHERE source_id IN (1, 3)),
 catalog AS (SELECT source, url_id, arg_max(url, seq) AS url FROM cat0 GROUP BY source, url_id),
 cat_by_id AS (

@@ -37,6 +37,12 @@ def avg_price_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.avg_price_by_district(_base(spark, tables_dir), read_table(spark, tables_dir, "district_points"))
 
 
+def district_price_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly median price per m² of each district, by posting date."""
+    base = reports.report_base(read_table(spark, tables_dir, "listings"), extra=("source",))
+    return reports.district_price_trend(base, reports.posting_dates(read_table(spark, tables_dir, "crawl_ledger")))
+
+
 def price_per_area_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """District by property-type table of mean price per m²."""
     return reports.price_per_area_pivot(_base(spark, tables_dir))

@@ -1,5 +1,7 @@
 """Reference SQL for the report jobs (DuckDB over the same tables)."""
 
+from plotwise.plans.ingest_sql import LEDGER_ID
+
 REPORT_BASE = """
 SELECT url_id, title, area, price, legal, lat, lon,
   CASE WHEN district_name IN ('Bắc Từ Liêm', 'Nam Từ Liêm') THEN 'Từ Liêm' ELSE district_name END AS district_name,
@@ -114,3 +116,17 @@ SELECT s.shape_file, s.position, s.district_name, s.geometry_type, a.avg_price,
 FROM sel s LEFT JOIN avgp a ON a.district_name = s.district_name
 LEFT JOIN centroids c ON c.shape_file = s.shape_file AND c.position = s.position
 """
+
+DISTRICT_PRICE_TREND = f"""
+WITH posted AS (
+  SELECT CASE source_id WHEN 1 THEN 'alpha' WHEN 3 THEN 'beta' END AS source, {LEDGER_ID} AS url_id,
+         arg_max(posted_date, seq) AS posted_date
+  FROM crawl_ledger WHERE posted_date IS NOT NULL GROUP BY ALL)
+SELECT CASE WHEN district_name IN ('Bắc Từ Liêm', 'Nam Từ Liêm') THEN 'Từ Liêm' ELSE district_name END AS district_name,
+  date_trunc('month', posted_date)::date AS month, count(*) AS listings,
+  quantile_cont(price * 1000 / area, 0.5) AS median_price_per_m2
+FROM listings JOIN posted USING (source, url_id)
+WHERE lat IS NOT NULL AND lon IS NOT NULL AND district_name IS NOT NULL AND property_type IS NOT NULL
+  AND property_type_id IS NOT NULL AND price > 0 AND area > 0 AND isfinite(price) AND isfinite(area)
+GROUP BY 1, 2
+"""

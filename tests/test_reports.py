@@ -15,6 +15,7 @@ CASES = [
     (report_jobs.category_distribution, reports_sql.CATEGORY_SHARES),
     (report_jobs.value_histograms, reports_sql.HISTOGRAM_BINS),
     (report_jobs.avg_price_by_district, reports_sql.DISTRICT_AVERAGE_PRICES),
+    (report_jobs.district_price_trend, reports_sql.DISTRICT_PRICE_TREND),
     (report_jobs.price_per_area_pivot, reports_sql.PRICE_PER_AREA_CELLS),
     (report_jobs.point_series, reports_sql.MAP_POINTS),
     (report_jobs.read_boundaries, reports_sql.BOUNDARY_FEATURES),
