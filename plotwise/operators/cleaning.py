@@ -41,14 +41,6 @@ CLEAN_COLUMNS = VALID_COLUMNS + ["property_type", "property_type_id", "district_
 TRIM_STEPS = [("price", 0.90), ("number_of_bedrooms", 0.95), ("number_of_toilets", 0.95)]
 
 
-def union_sources(*frames: DataFrame) -> DataFrame:
-    """Union by column name, duplicates kept."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
 def normalize_listings(raw: DataFrame) -> DataFrame:
     """Typed area, width, price, room counts, legal code and direction mask.
     No row is dropped; the other columns pass through as text."""
@@ -88,6 +80,12 @@ class TrimReport:
     """Limits and surviving row counts of the outlier steps."""
 
     steps: list[dict] = field(default_factory=list)
+    cached: DataFrame | None = None
+
+    def release(self) -> None:
+        """Free the rows cached for trimming, once its results are written."""
+        if self.cached is not None:
+            self.cached.unpersist()
 
     def as_rows(self) -> list[tuple]:
         return [(i + 1, s["column"], s["limit"], s["rows_after"]) for i, s in enumerate(self.steps)]
@@ -111,7 +109,7 @@ def trim_outliers(
     """
     steps = steps or TRIM_STEPS
     current = valid.persist(StorageLevel.MEMORY_AND_DISK)
-    report = TrimReport()
+    report = TrimReport(cached=current)
     for column, q in steps:
         if approximate:
             limit = first_scalar(current.agg(F.percentile_approx(F.col(column), q, accuracy).cast("double")))
@@ -138,7 +136,7 @@ def build_district_dictionary(survivors: DataFrame, existing: DataFrame) -> Data
     new = firsts.join(sized(known), "district", "left_anti")
     top = first_scalar(existing.agg(F.max("district_id")))
     start = 0 if top is None else int(top) + 1
-    numbered = consecutive_ids(new, ["first_seen"], start, "district_id").select(
+    numbered = consecutive_ids(new, ["first_seen", "district"], start, "district_id").select(
         F.col("district_id").cast("int"),
         F.col("district").alias("district_name"),
         F.lit(True).alias("is_new"),

@@ -1,6 +1,7 @@
 """Streamed daily ingest: new raw rows are appended to the raw history, the
 whole history is cleaned again (the outlier limits are global, so they cannot
-be computed per batch), and the result is merged into the listings table."""
+be computed per batch), and the result is merged into the listings table.
+Districts keep the id that the first batch with them gave."""
 
 from __future__ import annotations
 
@@ -32,6 +33,13 @@ def _listing_version(spark: SparkSession, sink: str, before_batch: int, initial:
     return versions.where(F.col("batch_id") == latest).dropDuplicates(["url_id"]).select(*LISTINGS_COLUMNS)
 
 
+def district_dictionary(spark: SparkSession, sink: str, initial: DataFrame, before_batch: int = 1 << 62) -> DataFrame:
+    """`initial` and the districts that batches before `before_batch` added."""
+    initial = initial.select(F.col("district_id").cast("int"), "district_name")
+    added = read_sink(spark, f"{sink}/new_districts", initial.schema, before_batch=before_batch)
+    return initial.unionByName(added.select("district_id", "district_name").distinct())
+
+
 def stream_ingest(
     spark: SparkSession,
     landing: str,
@@ -51,12 +59,15 @@ def stream_ingest(
         )
         append_to_sink(numbered, f"{sink}/raw_history", batch_id)
         history = _history(spark, sink, batch_id)
-        clean, _, _ = cleaning.clean_listings(history, district_names)
+        clean, districts, trimmed = cleaning.clean_listings(history, district_dictionary(spark, sink, district_names, batch_id))
+        append_to_sink(districts.where("is_new").select("district_id", "district_name"), f"{sink}/new_districts", batch_id)
         prepared = loading.conform_reasons(loading.prepare_load(clean, catalog, now))
         valid = prepared.where(F.col("reason").isNull()).select(*LISTINGS_COLUMNS)
         current = _listing_version(spark, sink, batch_id, listings)
         merged = loading.upsert_listings(current, valid)
         append_to_sink(merged, f"{sink}/listings", batch_id)
+        districts.unpersist()
+        trimmed.release()
 
     run_stream(spark, landing, RAW_LISTING_SCHEMA, checkpoint, handle)
 
