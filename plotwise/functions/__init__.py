@@ -25,6 +25,7 @@ from plotwise.functions.labels import (
     property_type_of_title,
     legal_report_label,
     legal_digest_label,
+    property_type_label,
     search_type_code,
     price_legal_code,
     price_type_code,
@@ -51,6 +52,7 @@ __all__ = [
     "property_type_of_title",
     "legal_report_label",
     "legal_digest_label",
+    "property_type_label",
     "search_type_code",
     "price_legal_code",
     "price_type_code",

@@ -96,6 +96,11 @@ def legal_digest_label(code: Column) -> Column:
     return F.coalesce(_map_lookup(LEGAL_DIGEST_LABELS, code), F.lit(LEGAL_UNKNOWN_LABEL))
 
 
+def property_type_label(code: Column) -> Column:
+    """The label of a property type's id."""
+    return F.coalesce(_map_lookup({v: k for k, v in PRICE_TYPE_CODES.items()}, code), F.lit(LEGAL_UNKNOWN_LABEL))
+
+
 def search_type_code(label: Column) -> Column:
     """Search/subscribe property-type label to its id; null when unknown."""
     return _map_lookup(SEARCH_TYPE_CODES, label)

@@ -12,14 +12,14 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plotwise.functions import legal_digest_label
+from plotwise.functions import legal_digest_label, property_type_label
 from plotwise.operators.common import ntz
 
 # Message texts (Vietnamese, as the users read them).
 EMAIL_SUBJECT = "Tin bất động sản phù hợp với tiêu chí của bạn"
 EMAIL_HEADING = "Các tin phù hợp với tiêu chí của bạn"
 EMAIL_COLUMNS = ["#", "Tiêu đề", "Giá (tỷ VND)", "Diện tích (m²)", "Phòng ngủ", "Phòng vệ sinh", "Pháp lý",
-                 "Độ phù hợp", "Liên kết"]
+                 "Loại", "Nguồn", "Độ phù hợp", "Liên kết"]
 CHAT_HEADING = "*Tin phù hợp hôm nay*"
 SEARCH_HEADING = "Kết quả tìm kiếm"
 NOTHING_FOUND = "Không tìm thấy tin nào phù hợp với tiêu chí của bạn."
@@ -42,7 +42,10 @@ def match_details(matches: DataFrame, listings: DataFrame) -> DataFrame:
     """Match rows with the listing fields a message shows. Every match has its
     listing, so the join is an inner one, which can broadcast the matches (at
     most k per subscription and district) and leave the listings in place."""
-    shown = listings.select("url_id", "title", "price", "area", "number_of_bedrooms", "number_of_toilets", "url")
+    shown = listings.select(
+        "url_id", "title", "price", "area", "number_of_bedrooms", "number_of_toilets", "url", "source",
+        property_type_label(F.col("property_type_id")).alias("type_label"),
+    )
     return shown.join(matches, "url_id")
 
 
@@ -52,7 +55,9 @@ def criteria_line_html(subscriptions: DataFrame) -> DataFrame:
     line = F.concat(
         F.lit("<p>Giá khoảng "), F.format_number(mid_price, 2), F.lit(f" {PRICE_UNIT}; diện tích khoảng "),
         F.format_number(mid_area, 1), F.lit(" m²; "), F.col("num_bedrooms").cast("string"), F.lit(" phòng ngủ; "),
-        F.col("num_toilets").cast("string"), F.lit(" phòng vệ sinh.</p>"),
+        F.col("num_toilets").cast("string"), F.lit(" phòng vệ sinh; pháp lý: "),
+        html_escape(legal_digest_label(F.col("legal_status_id"))), F.lit("; loại: "),
+        html_escape(property_type_label(F.col("property_type_id"))), F.lit(".</p>"),
     )
     return subscriptions.select(F.col("id").alias("subscription_id"), line.alias("criteria_html"))
 
@@ -67,6 +72,8 @@ def email_bodies(details: DataFrame, subscriptions: DataFrame, recipients: DataF
         F.lit("</td><td>"), F.col("number_of_bedrooms").cast("string"),
         F.lit("</td><td>"), F.col("number_of_toilets").cast("string"),
         F.lit("</td><td>"), html_escape(F.col("legal_label")),
+        F.lit("</td><td>"), html_escape(F.col("type_label")),
+        F.lit("</td><td>"), html_escape(F.col("source")),
         F.lit("</td><td>"), F.format_number(F.col("similarity"), 3),
         F.lit('</td><td><a href="'), html_escape(F.col("url")), F.lit('">Xem tin</a></td></tr>'),
     )
@@ -103,7 +110,8 @@ def _chat_line() -> Column:
         F.coalesce(F.col("url"), F.lit("")), F.lit(") — "), F.format_number(F.col("price"), 2),
         F.lit(f" {PRICE_UNIT}, "), F.format_number(F.col("area"), 1), F.lit(" m², "),
         F.col("number_of_bedrooms").cast("string"), F.lit(" PN, "), F.col("number_of_toilets").cast("string"),
-        F.lit(" WC, "), markdown_escape(F.col("legal_label")),
+        F.lit(" WC, "), markdown_escape(F.col("legal_label")), F.lit(", "), markdown_escape(F.col("type_label")),
+        F.lit(", "), markdown_escape(F.col("source")),
     )
 
 

@@ -12,6 +12,7 @@ from plotwise.functions import (
     listing_id_from_url,
     normalize_id,
     parse_dmy_date,
+    property_type_label,
     property_type_of_title,
     room_count,
     split_address,
@@ -53,6 +54,10 @@ def test_vn_price(spark):
     assert [r.p for r in got] == pytest.approx([r.want for r in got])
 
 
+def test_property_type_label(spark):
+    assert _eval(spark, [0, 3, 9, None], property_type_label, "int") == ["Khác", "Nhà riêng", "Không xác định", "Không xác định"]
+
+
 def test_room_count(spark):
     cases = {"3 phòng": 3, "2.5": 2, "15 phòng": 15, "nhiều hơn 10 phòng": 0, None: 0, " 4 ": 4, "3d": 0}
     assert _eval(spark, list(cases), room_count) == list(cases.values())

@@ -99,6 +99,18 @@ def test_digests_cover_routed_recipients(spark, folder):
     assert all(b.startswith("<html>") and b.count("<table>") >= 1 for b in bodies)
 
 
+def test_digests_show_type_source_and_wanted_legal_status(spark):
+    # Listing, subscription and recipients are made up for the test.
+    listing = spark.sql("select '7' url_id, 'Nhà A' title, 3.5 price, 50.0 area, 2 number_of_bedrooms, 1 number_of_toilets, 'u' url, 'beta' source, 3 property_type_id")
+    match = spark.sql("select 1L subscription_id, '7' url_id, 1 rank, 5 district_id, 'Quận 5' district_name, 'Đã có sổ' legal_label, 0.9 similarity")
+    wanted = spark.sql("select 1L id, 3.0 min_price, 4.0 max_price, 40.0 min_area, 60.0 max_area, 2 num_bedrooms, 1 num_toilets, 0 legal_status_id, 4 property_type_id")
+    details = digests.match_details(match, listing)
+    to = spark.createDataFrame([("a@mail.example", "email", 1), ("tg", "telegram", 1)], "user_id string, user_type string, subscription_id bigint")
+    body = digests.email_bodies(details, wanted, to).first().body
+    assert "<td>Nhà riêng</td><td>beta</td>" in body and "pháp lý: Chưa có sổ; loại: Đất." in body
+    assert "Nhà riêng, beta" in digests.chat_messages(details, to).first().text
+
+
 def test_districts_beyond_100_000_are_resolved(spark):
     # Names and requests are made up for the test.
     names = spark.range(150_000).select(F.col("id").cast("int").alias("district_id"), F.format_string("Quận %d", "id").alias("district_name"))
