@@ -26,6 +26,26 @@ def test_planted_passages_are_found_and_nothing_else(spark, prose):
         assert (r.removable > 0) == (r.doc >= 30) and r.doc % 30 in r.first_docs
 
 
+def test_short_pieces_from_several_documents_make_no_passage(spark, prose):
+    words = prose(200).split()
+    pieces = [" ".join(words[i : i + 12]) for i in range(0, 188, 4)]
+    texts = [" ".join(words)] + [f"{prose(30)} {piece} {prose(30)}" for piece in pieces]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert repeated_passages.repeated_passages(docs).collect() == []
+
+
+def test_stretches_cover_all_chunks_of_a_longer_one():
+    begin, end = repeated_passages.stretches(np.cumsum([0, 10, 5, 3, 0, 20, 16, 2]), 14)
+    assert list(zip(begin.tolist(), end.tolist())) == [(0, 2), (0, 3), (0, 4), (1, 5), (2, 5), (3, 5), (4, 5), (5, 6), (5, 7)]
+
+
+def test_words_of_overlapping_stretches_count_once(spark, prose):
+    text = prose(300)
+    docs = spark.createDataFrame([(1, text), (2, text), (2, text)], "doc_id bigint, text string")
+    rows = repeated_passages.repeated_passages(docs).orderBy("doc").collect()
+    assert [(r.doc, r["first"], r.words, r.removable, r.first_docs) for r in rows] == [(1, 0, 300, 0, [1]), (2, 0, 300, 300, [1])]
+
+
 def test_cuts_depend_on_nearby_bytes_only(prose):
     text = prose(3000).encode()
     cuts = set(repeated_passages.chunk_ends(np.frombuffer(text, np.uint8)).tolist())
