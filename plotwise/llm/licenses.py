@@ -1,7 +1,8 @@
 """Licence notices in texts, by a trained paragraph classifier.
 
 A sparse logistic regression over words and word pairs gives each paragraph's
-licence family, or none. It learns from notices with words left out, made from
+licence family, or none; long paragraphs are read in overlapping pieces, so that
+the words around a notice don't outvote it. It learns from notices with words left out, made from
 the templates below, and from paragraphs of the corpus itself. The probability
 that a family must reach is set on paragraphs that the training didn't see, so
 that ordinary text stays unknown. A prediction counts once the paragraph also
@@ -39,14 +40,24 @@ def _with_features(rows: DataFrame) -> DataFrame:
     return HashingTF(numFeatures=1 << 14, binary=True, inputCol="grams", outputCol="features").transform(rows)
 
 
-def grams_of(text: Column) -> Column:
-    """Lower-cased words of a text (signs that tell versions apart stay in them)
-    and its pairs of neighbouring words."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.+-]+|\.+(?=\s|$)"), lambda word: word != "")
+def words_of(text: Column) -> Column:
+    """Lower-cased words of a text; signs that tell versions apart stay in them."""
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.+-]+|\.+(?=\s|$)"), lambda word: word != "")
+
+
+def with_pairs(words: Column) -> Column:
+    """Words and their pairs of neighbours."""
     pairs = F.transform(F.array(words), lambda w: F.zip_with(w, F.slice(w, 2, 1 << 30), lambda a, b: F.concat(a, F.lit(" "), b)))[0]
     return F.concat(words, F.filter(pairs, lambda pair: pair.isNotNull()))
 
 
+def pieces_of(words: Column, reach: int) -> Column:
+    """Pieces of `2 * reach` words, one every `reach` words, so that any `reach`
+    neighbouring words are together in one of them."""
+    starts = lambda w: F.sequence(F.lit(1), F.greatest(F.size(w) - reach, F.lit(1)), F.lit(reach))
+    return F.transform(F.array(words), lambda w: F.transform(starts(w), lambda start: F.slice(w, start, 2 * reach)))[0]
+
+
 def paragraphs_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """`doc, place, paragraph`: the lines of every text that have a letter."""
     lines = docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(F.col(text_col), r"[\r\n]+")).alias("place", "paragraph"))
@@ -55,70 +66,88 @@ def paragraphs_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 def _templates(spark: SparkSession, notices: dict[str, list[str]]) -> DataFrame:
     rows = [(k + 1, family, text) for k, family in enumerate(sorted(notices)) for text in notices[family]]
-    return spark.createDataFrame(rows, "label int, family string, notice string").withColumn("grams", grams_of(F.col("notice")))
+    return spark.createDataFrame(rows, "label int, family string, notice string").withColumn("grams", with_pairs(words_of(F.col("notice"))))
 
 
 @dataclass(frozen=True)
 class LicenseModel:
     """`families[k - 1]` is class k; class 0 is text that is no notice. A family
-    counts from probability `least` on."""
+    counts from probability `least` on. No notice has more than `reach` words."""
 
     families: list[str]
     classifier: LogisticRegressionModel
     least: float
+    reach: int
     templates: DataFrame
 
 
 def fit_license_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", notices: dict[str, list[str]] | None = None,
                       sample_docs: int = 2_000, copies: int = 60) -> LicenseModel:
     """Train on `copies` worn copies of each notice (about one word in eight left
-    out, other text around) and on the paragraphs of about `sample_docs`
-    documents that share no pair of words with a notice."""
+    out, every other one with ordinary words around) and on the paragraphs of about
+    `sample_docs` documents that share no pair of words with a notice."""
     notices = notices or NOTICES
     templates = _templates(docs.sparkSession, notices).checkpoint()
+    reach = 4 + max(len(text.split()) for texts in notices.values() for text in texts)
     known = [r.gram for r in templates.select(F.explode("grams").alias("gram")).where("gram like '% %'").distinct().collect()]
     plain = (
         paragraphs_of(sample_by_hash(docs.where(F.col(text_col).isNotNull()), sample_docs, text_col), id_col, text_col)
-        .withColumn("grams", grams_of(F.col("paragraph")))
+        .select(F.explode(pieces_of(words_of(F.col("paragraph")), reach)).alias("words"))
+        .withColumn("grams", with_pairs(F.col("words")))
         .where(~F.arrays_overlap("grams", F.array(*map(F.lit, known))))
-        .select(F.lit(0).alias("label"), "grams", F.xxhash64("paragraph").alias("key"))
+        .select(F.lit(0).alias("label"), "words", "grams", F.xxhash64("words").alias("key"))
         .checkpoint()
     )
+    longest = plain.where(F.size("words") >= reach).dropDuplicates(["key"]).orderBy("key").limit(copies // 2).collect()
+    around = docs.sparkSession.createDataFrame([(2 * k + 2, r.words) for k, r in enumerate(longest)], "copy int, around array<string>")
+    cut = F.pmod(F.xxhash64("notice", "copy"), F.lit(reach)).cast("int")  # words before the notice
     words = F.split("notice", " ")
     worn = F.filter(words, lambda word, i: F.pmod(F.xxhash64("copy", i, "notice"), F.lit(8)) > 0)
     positive = (
         templates.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
         .withColumn("worn", F.when(F.col("copy") == 1, words).otherwise(worn))
-        .select("label", grams_of(F.array_join("worn", " ")).alias("grams"), F.xxhash64("copy", "notice").alias("key"))
+        .join(F.broadcast(around), "copy", "left")
+        .withColumn("around", F.coalesce("around", F.array().cast("array<string>")))
+        .withColumn("words", F.concat(F.slice("around", 1, cut), words_of(F.array_join("worn", " ")), F.slice("around", cut + 1, reach)))
+        .select("label", with_pairs(F.col("words")).alias("grams"), F.xxhash64("copy", "notice").alias("key"))
     )
-    rows = _with_features(plain.unionByName(positive)).withColumn("unseen", F.pmod("key", F.lit(5)) == 0)
+    rows = _with_features(plain.drop("words").unionByName(positive)).withColumn("unseen", F.pmod("key", F.lit(5)) == 0)
     model = LogisticRegression(maxIter=40, regParam=0.001, family="multinomial").fit(rows.where("not unseen").select("label", "features"))
     of_plain = model.transform(rows.where("unseen and label = 0")).select((1 - vector_to_array("probability")[0]).alias("p"))
     highest = of_plain.agg(F.max("p")).first()[0]
-    return LicenseModel(sorted(notices), model, max(0.5, min(0.95, highest or 0.0)), templates)
+    return LicenseModel(sorted(notices), model, max(0.5, min(0.95, highest or 0.0)), reach, templates)
 
 
 def find_licenses(docs: DataFrame, model: LicenseModel, id_col: str = "doc_id", text_col: str = "text", least_likeness: float = 0.5) -> DataFrame:
     """`doc, place, family, probability, likeness, paragraph`: every paragraph that
-    is a licence notice. `likeness` is the share of the closest template's words
-    and word pairs that it has.
+    has a licence notice, once for each family in it. `likeness` is the share of the
+    closest template's words and word pairs that it has.
 
     Null and empty texts and empty tables have none. Repeated rows are reported
     as often as they stand.
     """
-    paragraphs = paragraphs_of(docs, id_col, text_col).withColumn("grams", grams_of(F.col("paragraph")))
+    lines = paragraphs_of(docs, id_col, text_col).withColumn("line", F.monotonically_increasing_id())
+    pieces = lines.withColumn("words", F.explode(pieces_of(words_of(F.col("paragraph")), model.reach))).withColumn("grams", with_pairs(F.col("words")))
     guessed = (
-        model.classifier.transform(_with_features(paragraphs))
+        model.classifier.transform(_with_features(pieces))
         .withColumn("probability", F.get(vector_to_array("probability"), F.col("prediction").cast("int")))
         .where((F.col("prediction") > 0) & (F.col("probability") >= model.least))
-        .select("doc", "place", "paragraph", "grams", F.col("prediction").cast("int").alias("label"), "probability")
+        .select("line", "doc", "place", "paragraph", "grams", F.col("prediction").cast("int").alias("label"), "probability")
     )
     # a row per family, so that each prediction is compared with its own templates
     templates = model.templates.groupBy("label", "family").agg(F.collect_list("grams").alias("known"))
     shares = F.transform("known", lambda known: F.size(F.array_intersect(known, F.col("grams"))) / F.size(F.array_distinct(known)))
-    return (
+    found = (
         guessed.join(F.broadcast(templates), "label")
         .withColumn("likeness", F.array_max(shares))
         .where(F.col("likeness") >= least_likeness)
-        .select("doc", "place", "family", "probability", "likeness", "paragraph")
+        .withColumn("shared", F.array_intersect(F.flatten("known"), F.col("grams")))
+        .groupBy("line", "family")
+        .agg(F.max(F.struct("likeness", "probability", "shared", "doc", "place", "paragraph")).alias("best"))
+        .select("line", "family", "best.*")
     )
+    # a piece that begins within a notice can look like a family with a similar wording
+    of_line = found.groupBy("line").agg(F.collect_list(F.struct("family", "likeness", "probability", "shared")).alias("all"), F.first(F.struct("doc", "place", "paragraph")).alias("at"))
+    covered = lambda one, other: (other.likeness > one.likeness) & (F.size(F.array_except(one.shared, other.shared)) == 0)
+    whole = F.filter("all", lambda one: ~F.exists("all", lambda other: covered(one, other)))
+    return of_line.select("at.*", F.inline(whole)).select("doc", "place", "family", "probability", "likeness", "paragraph")

@@ -24,6 +24,24 @@ def test_notices_are_told_apart_and_other_text_is_unknown(spark, model):
     assert [(r.doc, r.place, r.family) for r in found] == [(i, 1, family) for i, family in enumerate(notices)]
 
 
+def test_notices_amid_other_words_of_a_line_are_found(spark, tables_mid, model):
+    docs = spark.read.parquet(f"{tables_mid}/documents.parquet").where("lang = 'en' and n_chars > 3000 and not text rlike '(?i)licen[sc]e'")
+    words = docs.orderBy("doc_id").first().text.split()
+    notices = {
+        "Apache-2.0": "Licensed under the Apache License, Version 2.0",
+        "MIT": "Released under the MIT License",
+        "LGPL-3.0": "licensed under the GNU Lesser General Public License, version 3",
+        "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
+    }
+    rows = [(100 * k + n, " ".join([*words[:n], notice, *words[n:100]]), family) for k, (family, notice) in enumerate(notices.items()) for n in range(0, 100, 7)]
+    rows.append((1000, " ".join([*words[:50], notices["MIT"], *words[50:150], notices["Apache-2.0"], *words[150:200]]), "Apache-2.0 MIT"))
+    lines = spark.createDataFrame(rows, "doc_id bigint, text string, family string")
+    found = {}
+    for r in licenses.find_licenses(lines, model).orderBy("doc", "family").collect():
+        found[r.doc] = f"{found.get(r.doc, '')} {r.family}".strip()
+    assert found == {doc: family for doc, _, family in rows}
+
+
 def test_every_stored_notice_is_found(spark, tables_mid, model):
     docs = spark.read.parquet(f"{tables_mid}/documents.parquet")
     expected = {r.doc_id for r in docs.where("text rlike '(?i)licensed under|MIT License'").collect()}
