@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plotwise.llm.components import connected_components
+from plotwise.operators.components import connected_components
 from plotwise.llm.tasks import ship_with_tasks
 from plotwise.sources.tables import work_root
 

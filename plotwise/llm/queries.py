@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plotwise.llm import decontamination, languages, licenses, mixing, near_duplicates, quality, repeated_passages, site_lines, token_files, toxicity
+from plotwise.llm import decontamination, languages, licenses, mixing, near_duplicates, quality, repeated_passages, similar_sets, site_lines, token_files, toxicity
 from plotwise.sources.tables import new_run_dir, read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -112,3 +112,9 @@ def passages_in_several_documents(spark: SparkSession, tables_dir: str) -> DataF
         F.sum("removable").alias("removable_words"),
         F.sort_array(F.collect_list(F.struct("first", "last", "words", "removable", "first_docs"))).alias("passages"),
     )
+
+
+def documents_with_similar_shingles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of word shingles and the group of documents that share
+    most of theirs."""
+    return similar_sets.similar_documents(read_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")

@@ -6,7 +6,8 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
-from plotwise.llm import components, near_duplicates
+from plotwise.llm import near_duplicates
+from plotwise.operators import components
 
 
 def slow_fingerprint(text):
