@@ -91,32 +91,50 @@ class TrimReport:
         return [(i + 1, s["column"], s["limit"], s["rows_after"]) for i, s in enumerate(self.steps)]
 
 
+def trim_counts(valid: DataFrame) -> DataFrame:
+    """`price, number_of_bedrooms, number_of_toilets, listings`: how many rows have the
+    same values. All limits follow from it, and tables of separate batches add up."""
+    return valid.groupBy(*[column for column, _ in TRIM_STEPS]).agg(F.count(F.lit(1)).alias("listings"))
+
+
 def trim_outliers(
     valid: DataFrame,
     steps: list[tuple[str, float]] | None = None,
     approximate: bool = False,
     accuracy: int = 100_000,
+    counts: DataFrame | None = None,
 ) -> tuple[DataFrame, TrimReport]:
     """Keep rows at or below each step's quantile limit, step by step.
 
     Each limit is the linearly interpolated quantile over the previous step's
-    survivors. Exact limits come from `exact_quantiles` (bounded state per
-    task, whatever the number of distinct values); with `approximate=True`
-    they come from `percentile_approx` alone (a rank error of at most
-    1/accuracy), one pass fewer.
+    survivors. Limits come from one table of counts (see `trim_counts`, made here
+    unless given), so the rows are read once for all of them; with
+    `approximate=True` they come from `percentile_approx` (a rank error of at most
+    1/accuracy) on the rows themselves.
 
     Only the scalar limits reach the driver; they filter as literals.
     """
     steps = steps or TRIM_STEPS
     current = valid.persist(StorageLevel.MEMORY_AND_DISK)
     report = TrimReport(cached=current)
+    if not approximate:
+        counts = (trim_counts(current) if counts is None else counts).persist(StorageLevel.MEMORY_AND_DISK)
+    left = counts
     for column, q in steps:
         if approximate:
             limit = first_scalar(current.agg(F.percentile_approx(F.col(column), q, accuracy).cast("double")))
         else:
-            limit = first_scalar(exact_quantiles(current, column, [q]).select("value"))
-        current = current.where(F.col(column) <= F.lit(limit)) if limit is not None else current.limit(0)
-        report.steps.append({"column": column, "quantile": q, "limit": limit, "rows_after": current.count()})
+            limit = first_scalar(exact_quantiles(left, column, [q], weight="listings").select("value"))
+        within = F.col(column) <= F.lit(limit) if limit is not None else F.lit(False)
+        current = current.where(within)
+        if approximate:
+            rows_after = current.count()
+        else:
+            left = left.where(within)
+            rows_after = first_scalar(left.agg(F.coalesce(F.sum("listings"), F.lit(0))))
+        report.steps.append({"column": column, "quantile": q, "limit": limit, "rows_after": rows_after})
+    if counts is not None:
+        counts.unpersist()
     return current, report
 
 
@@ -155,9 +173,14 @@ def type_and_number(survivors: DataFrame, dictionary: DataFrame) -> DataFrame:
     return joined.withColumn("district_id", F.coalesce(F.col("district_id"), F.lit(-1))).select(*CLEAN_COLUMNS)
 
 
-def clean_listings(raw: DataFrame, existing_dictionary: DataFrame) -> tuple[DataFrame, DataFrame, TrimReport]:
-    """The whole cleaning stage: (clean rows, extended dictionary, trim report)."""
-    valid = filter_valid(normalize_listings(raw))
-    survivors, report = trim_outliers(valid)
+def clean_valid(valid: DataFrame, existing_dictionary: DataFrame, counts: DataFrame | None = None) -> tuple[DataFrame, DataFrame, TrimReport]:
+    """The cleaning of rows that are typed and valid already: (clean rows, extended
+    dictionary, trim report)."""
+    survivors, report = trim_outliers(valid, counts=counts)
     dictionary = build_district_dictionary(survivors, existing_dictionary).persist()
     return type_and_number(survivors, dictionary), dictionary, report
+
+
+def clean_listings(raw: DataFrame, existing_dictionary: DataFrame) -> tuple[DataFrame, DataFrame, TrimReport]:
+    """The whole cleaning stage: (clean rows, extended dictionary, trim report)."""
+    return clean_valid(filter_valid(normalize_listings(raw)), existing_dictionary)

@@ -1,23 +1,10 @@
-"""Exact quantiles without holding a group's values in one task.
+"""Exact ranks and quantiles within groups, spread over tasks.
 
-Quantile q of n sorted values x0..x(n-1) is the linear interpolation at
-position (n-1)q. Spark's `percentile` is exact but keeps one count per distinct
-value of a group in the final task, which a column like coordinates, or a group
-holding a third of the rows, can exhaust. This helper is exact with bounded
-state:
-
-1. per group: n and a bracket [lo, hi] around each wanted position, from
-   `percentile_approx` with margins wider than its rank error;
-2. per group and bracket: the count of values below lo, and the distinct values
-   inside the bracket with their counts (a small set: a fraction of 1/accuracy
-   of the group, ties collapsed);
-3. the values at the two ranks around the position are read off the bracket's
-   cumulative counts and interpolated.
-
-Should a bracket ever miss its ranks, that group is recomputed with the
-bracket widened to its full range, so the answer stays exact. When the first
-pass finds that every group has few distinct values, Spark's `percentile`
-(one count per distinct value, so bounded there) finishes in one more pass.
+Equal values are counted first. The distinct values are then sorted in ranges, a
+range per task, and each range adds up its own counts; how many rows lie in the
+ranges before it is one number per range and group. So a group of any size, even
+one that holds most rows, is ranked by many tasks, and the method is the same for
+all sizes.
 """
 
 from __future__ import annotations
@@ -25,124 +12,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plotwise.operators.common import sized
-
-ACCURACY = 10_000
-# Groups with at most this many distinct values (estimated) use Spark's exact
-# `percentile` directly: its state is one count per distinct value.
-PERCENTILE_DISTINCT_MAX = 200_000
+from plotwise.sources.tables import work_root
 
 
-def _brackets(values: DataFrame, by: list[str], qs: list[float], accuracy: int) -> DataFrame:
-    margin = 3.0 / accuracy
-    probes = [max(0.0, q - margin) for q in qs] + [min(1.0, q + margin) for q in qs]
-    stats = values.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", probes, accuracy).alias("_p"),
-        F.min("_v").alias("_min"),
-        F.max("_v").alias("_max"),
-        F.approx_count_distinct("_v").alias("_nd"),
-    )
-    rows = []
-    for i, q in enumerate(qs):
-        rows.append(
-            F.struct(
-                F.lit(i).alias("qi"),
-                F.lit(q).alias("q"),
-                F.col("_p")[i].alias("lo"),
-                F.col("_p")[len(qs) + i].alias("hi"),
-            )
-        )
-    return stats.select(*by, "_n", "_min", "_max", "_nd", F.explode(F.array(*rows)).alias("b")).select(
-        *by, "_n", "_min", "_max", "_nd", "b.qi", "b.q", "b.lo", "b.hi"
-    )
-
-
-def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def _join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Equi-join on `keys` where a null key matches a null key (a null group
     is a group like any other)."""
-    renamed = right.select(
-        *[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys]
-    )
-    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
-    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
-
-
-def _value_at(rank: str):
-    """The bracket value at `rank`: the first value whose cumulative count,
-    offset by the rows below the bracket, exceeds the rank."""
-    return F.min(F.when(F.col("_below") + F.col("_upto") > F.col(rank), F.col("_v")))
-
-
-def _attach(values: DataFrame, brackets: DataFrame, by: list[str]) -> DataFrame:
-    """Each value row with the brackets of its group. Grouped input joins on
-    the group keys (the bracket table has one row per group and position);
-    ungrouped input carries its few brackets as literals, so no join is
-    needed."""
-    if by:
-        return _join(values, sized(brackets), by)
-    rows = brackets.collect()
-    literal = F.array(
-        *[
-            F.struct(*[F.lit(r[c]).alias(c) for c in ["_n", "_min", "_max", "_nd", "qi", "q", "lo", "hi"]])
-            for r in rows
-        ]
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    matches = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
+    return left.join(renamed, matches).drop(*[f"_r_{k}" for k in keys])
+
+
+def value_ranks(df: DataFrame, column: str, by: list[str], weight: str | None = None) -> DataFrame:
+    """`by..., column, same, below, rows`: for each distinct value of a group, how many
+    rows have it, how many have a smaller one, and how many the group has. With
+    `weight`, a row stands for so many rows."""
+    work_root(df.sparkSession)
+    counts = df.groupBy(*by, column).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("same"))
+    # kept, as sampling the ranges anew could move their ends
+    ranges = counts.repartitionByRange(*by, column).withColumn("_range", F.spark_partition_id()).checkpoint()
+    in_range = Window.partitionBy("_range", *by).orderBy(column).rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranges.groupBy("_range", *by).agg(F.sum("same").alias("_total"))
+    group = Window.partitionBy(*by)
+    before = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(
+        "_range", *by, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_before"), F.sum("_total").over(group).alias("rows")
     )
-    return values.select("_v", F.explode(literal).alias("b")).select("_v", "b.*")
+    ranked = ranges.withColumn("below", F.coalesce(F.sum("same").over(in_range), F.lit(0)))
+    return _join(ranked, totals, ["_range", *by]).select(*by, column, "same", (F.col("below") + F.col("_before")).alias("below"), "rows")
 
 
-def _pick(values: DataFrame, brackets: DataFrame, by: list[str]) -> DataFrame:
-    """Exact value at each position from the bracket's values, with a flag
-    telling whether the bracket held both ranks."""
-    keys = by + ["qi"]
-    joined = _attach(values, brackets, by)
-    below = joined.groupBy(*keys).agg(F.count_if(F.col("_v") < F.col("lo")).alias("_below"))
-    inside = (
-        joined.where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
-        .groupBy(*keys, "_v")
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    cum = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inside = inside.withColumn("_upto", F.sum("_c").over(cum))
-    frame = _join(brackets, below, keys, "left").withColumn("_below", F.coalesce(F.col("_below"), F.lit(0)))
-    pos = (F.col("_n") - 1) * F.col("q")
-    frame = frame.withColumns({"_k": F.floor(pos).cast("long"), "_frac": pos - F.floor(pos)})
-    frame = frame.withColumn("_k1", F.least(F.col("_k") + 1, F.col("_n") - 1))
-    ranked = _join(inside, frame.select(*keys, "_below", "_k", "_k1"), keys)
-    picked = ranked.groupBy(*keys).agg(_value_at("_k").alias("_x0"), _value_at("_k1").alias("_x1"))
-    out = _join(frame, picked, keys, "left")
-    ok = F.col("_x0").isNotNull() & F.col("_x1").isNotNull() & (F.col("_below") <= F.col("_k"))
-    return out.withColumns(
-        {"value": F.col("_x0") + F.col("_frac") * (F.col("_x1") - F.col("_x0")), "_ok": ok}
-    )
-
-
-def exact_quantiles(df: DataFrame, column: str, qs: list[float], by: list[str] | None = None,
-                    accuracy: int = ACCURACY, distinct_max: int = PERCENTILE_DISTINCT_MAX) -> DataFrame:
-    """(by..., qi, q, value): exact quantiles of `column` per group over its
-    non-null values. Groups with no values give no rows."""
+def quantiles_of_ranks(ranks: DataFrame, column: str, qs: list[float], by: list[str]) -> DataFrame:
+    """`by..., qi, q, value`: the linearly interpolated quantiles of ranked values."""
+    ends = []
+    for i, q in enumerate(qs):
+        place = (F.col("rows") - 1) * F.lit(q)
+        for name, rank in (("low", F.floor(place)), ("high", F.ceil(place))):
+            held = (F.col("below") <= rank) & (rank < F.col("below") + F.col("same"))
+            ends.append(F.max(F.when(held, F.col(column))).alias(f"_{name}{i}"))
+        ends.append(F.max(place - F.floor(place)).alias(f"_part{i}"))
+    found = ranks.groupBy(*by).agg(*ends)
+    value = lambda i: F.col(f"_low{i}") + F.col(f"_part{i}") * (F.col(f"_high{i}") - F.col(f"_low{i}"))
+    rows = [F.struct(F.lit(i).alias("qi"), F.lit(q).alias("q"), value(i).alias("value")) for i, q in enumerate(qs)]
+    return found.select(*by, F.explode(F.array(*rows)).alias("r")).select(*by, "r.qi", "r.q", "r.value").where("value is not null")
+
+
+def exact_quantiles(df: DataFrame, column: str, qs: list[float], by: list[str] | None = None, weight: str | None = None) -> DataFrame:
+    """`by..., qi, q, value`: exact quantiles of `column` per group over its values
+    that are neither null nor NaN. Groups with no values give no rows."""
     by = list(by or [])
-    values = df.select(*by, F.col(column).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    values = values.where(~F.isnan("_v"))
-    brackets = _brackets(values, by, qs, accuracy).persist()
-    most_distinct = brackets.agg(F.max("_nd")).first()[0]
-    if most_distinct is None:
-        return brackets.select(*by, "qi", "q", F.lit(None).cast("double").alias("value")).limit(0)
-    if most_distinct <= distinct_max:
-        exact = values.groupBy(*by).agg(F.percentile("_v", F.array(*[F.lit(q) for q in qs])).alias("_qs"))
-        per_q = exact.select(
-            *by,
-            F.explode(
-                F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(q).alias("q"), F.col("_qs")[i].alias("value"))
-                          for i, q in enumerate(qs)])
-            ).alias("r"),
-        )
-        return per_q.select(*by, "r.qi", "r.q", "r.value")
-    first = _pick(values, brackets, by).persist()
-    missed = first.where(~F.col("_ok")).select(*by, "_n", "_min", "_max", "_nd", "qi", "q")
-    if missed.isEmpty():
-        result = first
-    else:
-        wide = missed.withColumns({"lo": F.col("_min"), "hi": F.col("_max")})
-        result = first.where(F.col("_ok")).unionByName(_pick(values, wide, by), allowMissingColumns=True)
-    return result.select(*by, "qi", "q", "value")
+    values = df.select(*by, F.col(column).cast("double").alias("_v"), *([weight] if weight else []))
+    return quantiles_of_ranks(value_ranks(values.where(F.col("_v").isNotNull() & ~F.isnan("_v")), "_v", by, weight), "_v", qs, by)

@@ -1,28 +1,19 @@
-"""Streamed daily ingest: new raw rows are appended to the raw history, the
-whole history is cleaned again (the outlier limits are global, so they cannot
-be computed per batch), and the result is merged into the listings table.
-Districts keep the id that the first batch with them gave."""
+"""Streamed daily ingest: new raw rows are parsed once and kept as typed rows, with a
+table of how often their values occur. The outlier limits are global; they follow
+from the added-up tables, and typed rows within them are merged into the listings
+table. Districts keep the id that the first batch with them gave."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plotwise.operators import cleaning, loading
 from plotwise.sources.schemas import LISTINGS_COLUMNS, RAW_LISTING_SCHEMA
-from plotwise.streaming.common import append_to_sink, read_sink, run_stream
-
-_HISTORY_SCHEMA = StructType(list(RAW_LISTING_SCHEMA.fields)).add("_k", "integer")
-
-
-def _history(spark: SparkSession, sink: str, upto_batch: int) -> DataFrame:
-    """Raw rows of batches up to `upto_batch`; a replayed batch's rows count
-    once (rows are told apart by batch, seq and occurrence number)."""
-    rows = read_sink(spark, f"{sink}/raw_history", _HISTORY_SCHEMA).where(F.col("batch_id") <= upto_batch)
-    return rows.dropDuplicates(["batch_id", "seq", "_k"]).drop("_k", "batch_id")
+from plotwise.streaming.common import append_attempt, append_to_sink, read_attempts, read_sink, run_stream
 
 
 def _listing_version(spark: SparkSession, sink: str, before_batch: int, initial: DataFrame) -> DataFrame:
@@ -54,17 +45,18 @@ def stream_ingest(
     catalog = loading.url_catalog(ledger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        numbered = batch.select(*RAW_LISTING_SCHEMA.fieldNames()).withColumn(
-            "_k", F.row_number().over(Window.partitionBy("seq").orderBy(*RAW_LISTING_SCHEMA.fieldNames()))
-        )
-        append_to_sink(numbered, f"{sink}/raw_history", batch_id)
-        history = _history(spark, sink, batch_id)
-        clean, districts, trimmed = cleaning.clean_listings(history, district_dictionary(spark, sink, district_names, batch_id))
+        valid = cleaning.filter_valid(cleaning.normalize_listings(batch.select(*RAW_LISTING_SCHEMA.fieldNames())))
+        append_attempt(valid, f"{sink}/valid_rows", batch_id)
+        history = read_attempts(spark, f"{sink}/valid_rows", valid.schema, batch_id)
+        counts = cleaning.trim_counts(history.where(F.col("batch_id") == batch_id))
+        append_attempt(counts, f"{sink}/trim_counts", batch_id)
+        counts = read_attempts(spark, f"{sink}/trim_counts", counts.schema, batch_id)
+        clean, districts, trimmed = cleaning.clean_valid(history.drop("batch_id"), district_dictionary(spark, sink, district_names, batch_id), counts)
         append_to_sink(districts.where("is_new").select("district_id", "district_name"), f"{sink}/new_districts", batch_id)
         prepared = loading.conform_reasons(loading.prepare_load(clean, catalog, now))
-        valid = prepared.where(F.col("reason").isNull()).select(*LISTINGS_COLUMNS)
+        loadable = prepared.where(F.col("reason").isNull()).select(*LISTINGS_COLUMNS)
         current = _listing_version(spark, sink, batch_id, listings)
-        merged = loading.upsert_listings(current, valid)
+        merged = loading.upsert_listings(current, loadable)
         append_to_sink(merged, f"{sink}/listings", batch_id)
         districts.unpersist()
         trimmed.release()

@@ -1,10 +1,9 @@
-"""Exact quantiles against numpy, on both the bracket path and the
-few-distinct-values path, with ties, outliers and a null group key."""
+"""Exact ranks and quantiles against numpy, with ties, outliers and a null group key."""
 
 import numpy as np
 import pytest
 
-from plotwise.operators.quantiles import exact_quantiles
+from plotwise.operators.quantiles import exact_quantiles, value_ranks
 
 QS = [0.0, 0.25, 0.5, 0.9, 0.95, 1.0]
 
@@ -18,12 +17,11 @@ def sample(spark):
     return spark.createDataFrame(rows, "g int, v double"), vals, groups
 
 
-@pytest.mark.parametrize("distinct_max", [0, 10**7], ids=["brackets", "percentile"])
 @pytest.mark.parametrize("grouped", [False, True], ids=["global", "grouped"])
-def test_matches_numpy(sample, distinct_max, grouped):
+def test_matches_numpy(sample, grouped):
     df, vals, groups = sample
     by = ["g"] if grouped else []
-    got = exact_quantiles(df, "v", QS, by, accuracy=1000, distinct_max=distinct_max).collect()
+    got = exact_quantiles(df, "v", QS, by).collect()
     assert len(got) == len(QS) * (3 if grouped else 1)
     for r in got:
         if grouped:
@@ -35,4 +33,16 @@ def test_matches_numpy(sample, distinct_max, grouped):
 
 def test_worked_example(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "v double")
-    assert exact_quantiles(df, "v", [0.9], distinct_max=0).first().value == pytest.approx(7.9)
+    assert exact_quantiles(df, "v", [0.9]).first().value == pytest.approx(7.9)
+
+
+def test_ranks_count_smaller_values_and_spread_a_large_group(spark):
+    rows = [("big", float(i % 5000)) for i in range(20_000)] + [("small", 2.0), ("small", 2.0), ("small", 7.0)]
+    ranks = value_ranks(spark.createDataFrame(rows, "g string, v double").repartition(4), "v", ["g"]).collect()
+    assert {(r.v, r.same, r.below, r.rows) for r in ranks if r.g == "small"} == {(2.0, 2, 0, 3), (7.0, 1, 2, 3)}
+    assert {(r.v, r.same, r.below, r.rows) for r in ranks if r.g == "big"} == {(float(i), 4, 4 * i, 20_000) for i in range(5000)}
+
+
+def test_weights_stand_for_repeated_rows(spark):
+    counts = spark.createDataFrame([(1.0, 3), (9.0, 1)], "v double, times bigint")
+    assert exact_quantiles(counts, "v", [0.9], weight="times").first().value == pytest.approx(np.quantile([1, 1, 1, 9], 0.9))
