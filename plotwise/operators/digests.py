@@ -187,6 +187,48 @@ def answer_all(searches: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
+def search_answers(ranked: DataFrame, validated: DataFrame, listings: DataFrame, names: DataFrame) -> DataFrame:
+    """`request_id, outcome, error, url_ids, reply` for every search in `validated`: its
+    ranked listings by the order of its districts, or why there are none."""
+    shown = listings.select(
+        "url_id", "title", "price", "area", "number_of_bedrooms", "number_of_toilets", "url",
+        legal_digest_label(F.col("legal")).alias("legal_label"), property_type_label(F.col("property_type_id")).alias("type_label"),
+    )
+    text = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
+    line = F.concat(
+        text("rank"), F.lit(". "), text("title"), F.lit(" — "), F.format_number("price", 2), F.lit(f" {PRICE_UNIT}, "),
+        F.format_number("area", 1), F.lit(" m², "), text("number_of_bedrooms"), F.lit(" PN, "), text("number_of_toilets"),
+        F.lit(" WC, "), text("type_label"), F.lit(", "), text("legal_label"), F.lit(" "), text("url"),
+    )
+    district = F.coalesce("district_name", F.concat(F.lit("District "), F.col("district_id").cast("string")))
+    places = validated.select("request_id", F.posexplode("requested_ids").alias("place", "district_id"))
+    places = places.groupBy("request_id", "district_id").agg(F.min("place").alias("place"))
+    found = (
+        shown.join(ranked, "url_id")
+        .join(places, ["request_id", "district_id"])
+        .join(names.groupBy("district_id").agg(F.first("district_name").alias("district_name")), "district_id", "left")
+        .groupBy("request_id", "place", district.alias("district"))
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "url_id", line.alias("line")))).alias("rows"))
+        .withColumn("block", F.concat("district", F.lit(":\n"), F.array_join("rows.line", "\n")))
+        .groupBy("request_id")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "block", F.col("rows.url_id").alias("ids")))).alias("blocks"))
+        .select("request_id", F.flatten("blocks.ids").alias("ids"), F.array_join("blocks.block", "\n\n").alias("listed"))
+    )
+    rejected = F.col("error").isNotNull()
+    answer = (
+        F.when(rejected, F.concat(F.lit(f"{REJECTED} ("), "error", F.lit(").")))
+        .when(F.col("listed").isNull(), F.lit(NOTHING_FOUND))
+        .otherwise(F.concat(F.lit(SEARCH_HEADING + "\n\n"), "listed"))
+    )
+    return validated.where("mode = 'search'").select("request_id", "error").join(found, "request_id", "left").select(
+        "request_id",
+        F.when(rejected, "rejected").when(F.col("listed").isNull(), "nothing_found").otherwise("found").alias("outcome"),
+        "error",
+        F.when(~rejected & F.col("ids").isNotNull(), F.col("ids")).otherwise(F.array().cast("array<string>")).alias("url_ids"),
+        answer.alias("reply"),
+    )
+
+
 def outbox(emails: DataFrame, chats: DataFrame, now: dt.datetime) -> DataFrame:
     """Messages ready to send: one row per message."""
     e = emails.select("channel", "user_id", "subscription_id", "subject", "body")

@@ -175,3 +175,28 @@ j AS (SELECT s.user_type, s.user_id, per.subscription_id, per.matches FROM per
 SELECT user_type, user_id, max(subscription_id) AS subscription_id, arg_max(matches, subscription_id) AS matches
 FROM j GROUP BY user_type, user_id
 """
+
+SEARCH_OUTCOMES = f"""
+WITH errors AS ({REQUEST_ERRORS}), top AS ({SEARCH_TOP3}),
+names AS (SELECT district_name AS asked, min(district_id) AS district_id FROM district_names GROUP BY 1),
+asked AS (SELECT r.request_id, n.district_id, min(place) AS place
+  FROM (SELECT request_id, unnest(districts) AS asked, generate_subscripts(districts, 1) AS place FROM criteria_requests) r
+  JOIN names n USING (asked) GROUP BY ALL),
+found AS (SELECT request_id, list(url_id ORDER BY place, rank) AS url_ids FROM top JOIN asked USING (request_id, district_id) GROUP BY 1)
+SELECT request_id, CASE WHEN error IS NOT NULL THEN 'rejected' WHEN url_ids IS NULL THEN 'nothing_found' ELSE 'found' END AS outcome,
+  error, CASE WHEN error IS NULL THEN coalesce(url_ids, []) ELSE [] END AS url_ids
+FROM errors LEFT JOIN found USING (request_id) WHERE mode = 'search'
+"""
+
+MATCH_HISTORY = f"""
+WITH routed AS ({ROUTED_RECIPIENTS}), matched AS ({SUBSCRIPTION_TOP3}),
+digests AS (SELECT DISTINCT ON (send_id) * FROM digest_sends WHERE status = 'sent'),
+sent AS (SELECT user_type, user_id, url_id, min(sent_at) AS first_sent_at, max(sent_at) AS last_sent_at, count(*) AS digests
+  FROM (SELECT user_type, user_id, sent_at, unnest(list_distinct(url_ids)) AS url_id FROM digests)
+  WHERE url_id IS NOT NULL GROUP BY ALL),
+today AS (SELECT DISTINCT user_type, user_id, url_id FROM routed JOIN matched USING (subscription_id))
+SELECT *, false AS is_new FROM sent
+UNION ALL
+SELECT user_type, user_id, url_id, TIMESTAMP '2026-01-01', TIMESTAMP '2026-01-01', 1, true FROM today t
+WHERE NOT EXISTS (SELECT 1 FROM sent s WHERE s.user_type = t.user_type AND s.user_id = t.user_id AND s.url_id = t.url_id)
+"""

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from plotwise.functions import merge_district_halves, price_legal_code, price_type_code
 from plotwise.functions.labels import PRICE_LEGAL_CODES, PRICE_TYPE_CODES
-from plotwise.operators import pricing
+from plotwise.operators import backtest, pricing
 from plotwise.operators.common import first_scalar, ntz, sized
 from plotwise.operators.criteria import ids_by_name
 from plotwise.plans.common import DEFAULT_RUN_TIME, write_report
@@ -434,3 +434,13 @@ def train_boosted_early_stop(spark: SparkSession, tables_dir: str, max_rounds: i
                                             "best_rmse": errors[best - 1] ** 0.5})
     assembled.unpersist()
     return pred
+
+
+def backtest_price_model(spark: SparkSession, tables_dir: str, cut_off: dt.datetime = dt.datetime(2025, 10, 1)) -> DataFrame:
+    """Estimates for listings created from `cut_off` on by a model that knows only older
+    ones. Also writes the median error and number of listings of each month."""
+    out = new_run_dir(spark, "backtest_price_model")
+    rows = pricing.training_rows(read_table(spark, tables_dir, "listings"), extra=("created_at",)).where("created_at is not null")
+    estimates = write_snapshot(backtest.estimates_after(rows, cut_off), f"{out}/estimates")
+    write_snapshot(backtest.monthly_errors(estimates), f"{out}/monthly_errors")
+    return estimates.drop("usual_price")

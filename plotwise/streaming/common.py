@@ -10,6 +10,8 @@ drop such exact repeats. Source progress lives in the checkpoint folder.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -31,6 +33,22 @@ def append_to_sink(df: DataFrame, path: str, batch_id: int) -> None:
     df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("batch_id").parquet(path)
 
 
+def append_attempt(df: DataFrame, path: str, batch_id: int) -> None:
+    """Append a batch's rows as one attempt, for outputs that can't be told apart from
+    an exact repeat. See `read_attempts`."""
+    rows = df.withColumns({"batch_id": F.lit(batch_id).cast("long"), "attempt": F.lit(time.time_ns())})
+    rows.write.mode("append").partitionBy("batch_id", "attempt").parquet(path)
+
+
+def read_attempts(spark: SparkSession, path: str, schema: StructType, upto_batch: int) -> DataFrame:
+    """Rows of batches up to `upto_batch`, with `batch_id`. Of a batch that was replayed
+    after a failure only the last attempt counts."""
+    full = StructType([*schema.fields, StructField("batch_id", LongType()), StructField("attempt", LongType())])
+    rows = read_if_present(spark, path, full).where(F.col("batch_id") <= upto_batch)
+    last = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return rows.join(last, ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
 def run_stream(
     spark: SparkSession,
     landing: str,
@@ -38,12 +56,16 @@ def run_stream(
     checkpoint: str,
     handle_batch,
     name: str | None = None,
+    prepare=None,
 ) -> None:
     """Process everything that has landed so far as one batch, then stop (a
-    restartable `availableNow` run). The batch is put in order by its rows'
+    restartable `availableNow` run). With `prepare`, a function that aggregates the
+    stream, `handle_batch` gets the groups that changed. The batch is put in order by its rows'
     `seq`, so it doesn't matter in which files of an arrival they lie."""
     stream = spark.readStream.schema(schema).parquet(landing)
-    writer = stream.writeStream.foreachBatch(handle_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    if prepare:
+        stream = prepare(stream)
+    writer = stream.writeStream.outputMode("update" if prepare else "append").foreachBatch(handle_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
     query = writer.start()
