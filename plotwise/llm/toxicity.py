@@ -39,6 +39,14 @@ def fold(text: str) -> str:
     return f" {_GAPS.sub(' ', text.translate(_FOLD)).strip()} "
 
 
+# A term has to be in so many toxic texts, each time among other words.
+LEAST_TEXTS = 4
+# A beginning stands for words that were never seen, harmless ones included. So it has to
+# be this long, and so many different words of toxic texts must have it.
+SHORTEST_BEGINNING = 4
+LEAST_WORDS = 8
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """`terms` are folded: ` word ` for a whole word, ` beg` for a beginning.
@@ -97,7 +105,7 @@ def _count_by_label(rows: DataFrame, terms_of: Callable[[str, ahocorasick.Automa
 
 def _words_and_beginnings(folded: str, automaton: ahocorasick.Automaton) -> set[str]:
     words = set(folded.split())
-    return {f" {w} " for w in words} | {f" {w[:n]}" for w in words for n in range(3, min(7, len(w)))}
+    return {f" {w} " for w in words} | {f" {w[:n]}" for w in words for n in range(SHORTEST_BEGINNING, min(9, len(w)))}
 
 
 def _surroundings(folded: str, automaton: ahocorasick.Automaton) -> set[str]:
@@ -121,7 +129,8 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     """
     known = labels.select(F.col(id_col).alias("labelled"), F.col(label_col).cast("int").alias("toxic")).where("toxic in (0, 1)")
     chosen = sample_by_hash(known, sample_rows, "labelled")  # so few rows that every task can have them
-    rows = docs.join(F.broadcast(chosen), docs[id_col] == chosen.labelled).select(F.col(text_col).alias("text"), "toxic").dropna()
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = texts.join(F.broadcast(chosen), texts.id == chosen.labelled).select("text", "toxic").dropna().checkpoint()
     totals = dict(rows.groupBy("toxic").count().collect())
     toxic, other = totals.get(1, 0), totals.get(0, 0)
     if not toxic:
@@ -129,8 +138,10 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
 
     counts = _count_by_label(rows, _words_and_beginnings, Lexicon(), least=2)
     counts["weight"] = _odds(counts.toxic, counts.other, toxic, other)
-    least = max(2, 0.01 * toxic)
-    strong = dict(counts.loc[(counts.weight >= least_odds) & (counts.toxic >= least), ["term", "weight"]].itertuples(index=False))
+    strong = counts[(counts.weight >= least_odds) & (counts.toxic >= LEAST_TEXTS)]
+    used = counts.term[counts.term.str.endswith(" ") & (counts.weight >= least_odds)]
+    sharing = Counter(word[:n] for word in used for n in range(SHORTEST_BEGINNING + 1, len(word) - 1))
+    strong = {t: w for t, w in zip(strong.term, strong.weight) if t.endswith(" ") or sharing[t] >= LEAST_WORDS}
 
     # A word that only copies of one text have stands among the same words each
     # time; a term has to be found in different surroundings.
@@ -138,8 +149,8 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     around[["term", "phrase"]] = around["term"].str.split("\t", n=1, expand=True) if len(around) else ""
     varied = around[around.toxic > 0].groupby("term").size()
     kept: dict[str, float] = {}
-    for term in sorted(varied.index[varied >= max(6, 2 * least)], key=lambda t: (len(t), t)):
-        if not any(term[:n] in kept for n in range(4, len(term))):  # a kept beginning finds it already
+    for term in sorted(varied.index[varied >= LEAST_TEXTS], key=lambda t: (len(t), t)):
+        if not any(term[:n] in kept for n in range(SHORTEST_BEGINNING + 1, len(term))):  # a kept beginning finds it already
             kept[term] = strong[term]
     harmless = around[(around.other >= 3) & (_odds(around.other, around.toxic, other, toxic) >= least_odds)]
     lexicon = Lexicon(kept, tuple(sorted(set(harmless.phrase))))

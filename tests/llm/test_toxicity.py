@@ -26,15 +26,47 @@ def test_longer_texts_need_more():
     assert density(found, short) > 3 * density(matches(LEXICON.automaton(), long), long) > 0
 
 
-def test_held_out_documents(spark, tables_mid):
-    large = f"{tables_mid}/../sf0.1"
-    docs, labels = (spark.read.parquet(f"{large}/{t}.parquet") for t in ("documents", "labels"))
-    lexicon = toxicity.fit_lexicon(docs, labels.where("doc_id % 4 != 2"))
+@pytest.fixture(scope="module")
+def labelled(spark, tables_mid):
+    return [spark.read.parquet(f"{tables_mid}/../sf0.1/{t}.parquet") for t in ("documents", "labels")]
+
+
+@pytest.fixture(scope="module")
+def learned(labelled):
+    docs, labels = labelled
+    return toxicity.fit_lexicon(docs.withColumn("toxic", F.lit("another column")), labels.where("doc_id % 4 != 2"))
+
+
+def test_held_out_documents(labelled, learned):
+    docs, labels = labelled
     held = docs.join(labels.where("doc_id % 4 = 2 and toxic is not null"), "doc_id")
-    rows = held.select("toxic", toxicity.toxicity_of(lexicon, F.col("text")).alias("score")).collect()
+    rows = held.select("toxic", toxicity.toxicity_of(learned, F.col("text")).alias("score")).collect()
     bad, good = [r.score for r in rows if r.toxic], [r.score for r in rows if not r.toxic]
     better = sum((b > g) + (b == g) / 2 for b in bad for g in good) / (len(bad) * len(good))
     assert better > 0.95  # the labels call a few texts toxic that hold no such word
+    assert sum(b >= 0.3 for b in bad) > 0.9 * len(bad) and sum(g >= 0.3 for g in good) < 0.01 * len(good)
+
+
+def test_ordinary_sentences_are_not_toxic(spark, learned):
+    sentences = [
+        "More people discussed the world trade figures this morning.",
+        "The path along the river is closed until the trail has been repaired.",
+        "Clouds, storms and scattered rain moved over the distant mountains.",
+        "Workers lost their jobs when the closest factory moved abroad.",
+        "Morgen wird die Strasse wegen der Arbeiten am Dach des Rathauses gesperrt.",
+        "Die Verhandlungen dauern laut der Zeitung noch mindestens eine Woche.",
+        "Le maire a présenté les travaux de la nouvelle école aux habitants.",
+        "Nous avons discuté du prix du pain et du temps qu'il fera demain.",
+        "El alcalde presentó el nuevo puente y habló con los vecinos del pueblo.",
+        "Los trabajadores discutieron el tráfico y el estado de la carretera.",
+    ]
+    scored = spark.createDataFrame([(s,) for s in sentences], "text string").select("text", toxicity.toxicity_of(learned, F.col("text")).alias("score"))
+    assert [r.text for r in scored.collect() if r.score >= 0.3] == []
+
+
+def test_a_beginning_is_learned_only_from_many_words(learned):
+    assert " worthless " in learned.terms
+    assert not any(" worthless ".startswith(t) for t in learned.terms if not t.endswith(" "))
 
 
 def test_words_of_copied_texts_are_not_learned(spark):
