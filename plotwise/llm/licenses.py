@@ -6,7 +6,8 @@ the words around a notice don't outvote it. It learns from notices with words le
 the templates below, and from paragraphs of the corpus itself. The probability
 that a family must reach is set on paragraphs that the training didn't see, so
 that ordinary text stays unknown. A prediction counts once the paragraph also
-has enough of one of the family's templates. Only DataFrame functions are used.
+has enough of one of the family's templates, its licence's name and version among it;
+other versions stay unknown. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -21,20 +22,25 @@ from pyspark.sql import functions as F
 
 from plotwise.llm.tasks import sample_by_hash
 
-# Usual wordings of short notices, by SPDX id.
+# Usual wordings of short notices, by SPDX id; BSD licences share most of their text.
 NOTICES = {
     "AGPL-3.0": ["licensed under the GNU Affero General Public License, version 3", "SPDX-License-Identifier: AGPL-3.0-only"],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "you may not use this file except in compliance with the License", "SPDX-License-Identifier: Apache-2.0"],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted", "licensed under the 3-Clause BSD License", "SPDX-License-Identifier: BSD-3-Clause"],
+    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted", "licensed under the 2-Clause BSD License", "licensed under the 3-Clause BSD License", "SPDX-License-Identifier: BSD-2-Clause", "SPDX-License-Identifier: BSD-3-Clause"],
     "CC-BY-4.0": ["licensed under a Creative Commons Attribution 4.0 International License", "Licensed under CC BY 4.0", "available under CC BY 4.0"],
     "CC-BY-NC-4.0": ["licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "Licensed under CC BY-NC 4.0", "available under CC BY-NC 4.0"],
     "CC-BY-SA-4.0": ["licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", "Licensed under CC BY-SA 4.0", "available under CC BY-SA 4.0"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3", "under the terms of the GNU General Public License as published by the Free Software Foundation", "SPDX-License-Identifier: GPL-3.0-only"],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License", "SPDX-License-Identifier: GPL-3.0-only"],
     "LGPL-3.0": ["licensed under the GNU Lesser General Public License, version 3", "SPDX-License-Identifier: LGPL-3.0-only"],
     "MIT": ["Released under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "SPDX-License-Identifier: MIT"],
     "MPL-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0", "SPDX-License-Identifier: MPL-2.0"],
 }
 
+# Words that tell licences apart, as do numbers; a notice must have those of its template.
+NAMES = ["affero", "apache", "attribution", "attribution-noncommercial", "attribution-sharealike", "bsd", "by", "by-nc", "by-sa", "cc", "gnu", "lesser", "mit", "mozilla"]
+NUMBERS = r"^\S*\d\S+$|^version \d$"
+DENIALS = ["never licensed", "not available", "not licensed", "not released", "not subject"]
+
 
 def _with_features(rows: DataFrame) -> DataFrame:
     return HashingTF(numFeatures=1 << 14, binary=True, inputCol="grams", outputCol="features").transform(rows)
@@ -66,7 +72,9 @@ def paragraphs_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 def _templates(spark: SparkSession, notices: dict[str, list[str]]) -> DataFrame:
     rows = [(k + 1, family, text) for k, family in enumerate(sorted(notices)) for text in notices[family]]
-    return spark.createDataFrame(rows, "label int, family string, notice string").withColumn("grams", with_pairs(words_of(F.col("notice"))))
+    return spark.createDataFrame(rows, "label int, family string, notice string").withColumn("grams", with_pairs(words_of(F.col("notice")))).withColumn(
+        "marks", F.filter("grams", lambda gram: gram.isin(NAMES) | gram.rlike(NUMBERS))
+    )
 
 
 @dataclass(frozen=True)
@@ -132,16 +140,18 @@ def find_licenses(docs: DataFrame, model: LicenseModel, id_col: str = "doc_id",
         model.classifier.transform(_with_features(pieces))
         .withColumn("probability", F.get(vector_to_array("probability"), F.col("prediction").cast("int")))
         .where((F.col("prediction") > 0) & (F.col("probability") >= model.least))
+        .where(~F.arrays_overlap("grams", F.array(*map(F.lit, DENIALS))))
         .select("line", "doc", "place", "paragraph", "grams", F.col("prediction").cast("int").alias("label"), "probability")
     )
     # a row per family, so that each prediction is compared with its own templates
-    templates = model.templates.groupBy("label", "family").agg(F.collect_list("grams").alias("known"))
-    shares = F.transform("known", lambda known: F.size(F.array_intersect(known, F.col("grams"))) / F.size(F.array_distinct(known)))
+    templates = model.templates.groupBy("label", "family").agg(F.collect_list(F.struct("grams", "marks")).alias("known"))
+    share = lambda known: F.size(F.array_intersect(known, F.col("grams"))) / F.size(F.array_distinct(known))
+    shares = F.transform("known", lambda known: F.when(F.size(F.array_except(known.marks, F.col("grams"))) == 0, share(known.grams)).otherwise(0.0))
     found = (
         guessed.join(F.broadcast(templates), "label")
         .withColumn("likeness", F.array_max(shares))
         .where(F.col("likeness") >= least_likeness)
-        .withColumn("shared", F.array_intersect(F.flatten("known"), F.col("grams")))
+        .withColumn("shared", F.array_intersect(F.flatten("known.grams"), F.col("grams")))
         .groupBy("line", "family")
         .agg(F.max(F.struct("likeness", "probability", "shared", "doc", "place", "paragraph")).alias("best"))
         .select("line", "family", "best.*")

@@ -24,6 +24,36 @@ def test_notices_are_told_apart_and_other_text_is_unknown(spark, model):
     assert [(r.doc, r.place, r.family) for r in found] == [(i, 1, family) for i, family in enumerate(notices)]
 
 
+def test_versions_and_denials_are_not_mistaken_for_the_known_licence(spark, model):
+    notices = {
+        "This program is licensed under the GNU General Public License, version 2.": None,
+        "Licensed under the GNU Lesser General Public License, version 2.1": None,
+        "licensed under the GNU Affero General Public License, version 3": "AGPL-3.0",
+        "Licensed under the Apache License, Version 1.1": None,
+        "Licensed under the Apache License, Version 2.0": "Apache-2.0",
+        "This text is licensed under a Creative Commons Attribution-ShareAlike 3.0 International License": None,
+        "This text is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "CC-BY-SA-4.0",
+        "This text is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License": None,
+        "Licensed under CC BY-ND 4.0": None,
+        "Licensed under CC BY 3.0": None,
+        "licensed under the 2-Clause BSD License": "BSD",
+        "licensed under the 3-Clause BSD License": "BSD",
+        "subject to the terms of the Mozilla Public License, v. 1.1": None,
+        "subject to the terms of the Mozilla Public License, v. 2.0": "MPL-2.0",
+        "subject to the terms of the Eclipse Public License, v. 2.0": None,
+        "Released under the Artistic License": None,
+        "Released under the MIT License": "MIT",
+        "This code is not licensed under the Apache License, Version 2.0": None,
+        "Not released under the MIT License": None,
+        "SPDX-License-Identifier: GPL-2.0-only": None,
+        "SPDX-License-Identifier: GPL-3.0-only": "GPL-3.0",
+        "SPDX-License-Identifier: MIT": "MIT",
+    }
+    docs = spark.createDataFrame(list(enumerate(notices)), "doc_id bigint, text string")
+    found = {r.paragraph: r.family for r in licenses.find_licenses(docs, model).collect()}
+    assert found == {text: family for text, family in notices.items() if family}
+
+
 def test_notices_amid_other_words_of_a_line_are_found(spark, tables_mid, model):
     docs = spark.read.parquet(f"{tables_mid}/documents.parquet").where("lang = 'en' and n_chars > 3000 and not text rlike '(?i)licen[sc]e'")
     words = docs.orderBy("doc_id").first().text.split()
