@@ -127,10 +127,10 @@ def language_of(model: LanguageModel, text: Column) -> Column:
     return infer(text)
 
 
-def keep_known_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text", least_share: float = 0.5) -> DataFrame:
-    """`docs` without the rows whose language can't be told: no letters, or no
-    language with at least `least_share` of the text. All columns are kept."""
-    return docs.where(language_of(model, F.col(text_col))["score"] >= least_share)
+def keep_known_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """`docs` without the rows whose language can't be told. Texts in several known
+    languages stay. All columns are kept."""
+    return docs.where(language_of(model, F.col(text_col))["lang"] != UNDETERMINED)
 
 
 ship_with_tasks(__name__)

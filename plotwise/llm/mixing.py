@@ -3,8 +3,9 @@
 Every source gets a target size from its weight. A document first gets the
 whole copies that are certain at its source's ratio of target to size. The rest
 of the target is drawn by order sampling: each document gets a random number's
-odds divided by the odds of its inclusion, and the lowest ranks are taken until
-the rest is filled. Ranks come from a hash of the document, so reruns agree.
+odds divided by the odds of its inclusion, which grow slowly with its length, and
+the lowest ranks are taken until the rest is filled. Ranks come from a hash of the
+document, so reruns agree.
 """
 
 from __future__ import annotations
@@ -83,7 +84,7 @@ def mix_sources(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_c
     sizes = sizes.select("id", "source", "size").checkpoint()
     targets = source_targets(sizes, weights, most_copies).withColumnRenamed("source", "of").checkpoint()
     odds = F.col("uniform") / (1 - F.col("uniform"))
-    wanted = F.col("chance") / (1 - F.col("chance"))
+    wanted = F.col("chance") / (1 - F.col("chance")) * F.log2(F.col("size") + 2)
     ranked = (
         sizes.join(targets, F.col("source").eqNullSafe(F.col("of")))
         .withColumn("ratio", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
@@ -97,7 +98,8 @@ def mix_sources(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_c
         .select("id", "size", "place", "source_size", "target", "whole", "rest", "rank", "step", "fine")
         .checkpoint()
     )
-    cut = _step_of_cut(ranked, ["place", "rest"], "step", F.lit(0))
+    # a source that whole copies fill has nothing to draw, and so no cut
+    cut = _step_of_cut(ranked.where("rest > 0"), ["place", "rest"], "step", F.lit(0))
     in_step = ranked.join(cut, (F.col("place") == F.col("cut_place")) & (F.col("step") == F.col("cut_step")))
     fine = _step_of_cut(in_step, ["place", "rest"], "fine", F.first("cut_before"))
     edge = cut.drop("cut_before").join(fine, "cut_place").checkpoint()
@@ -118,8 +120,9 @@ def mix_sources(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_c
 def mix_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
                   weights: tuple[float, ...] = (1, 2, 3), most_copies: int = 3) -> DataFrame:
     """`docs` as the mix takes them: left out, once, or repeated. All columns are
-    kept. Rows without an id are not taken."""
-    sizes = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
-    taken = mix_sources(sizes.where("id is not null"), weights, most_copies).where("copies > 0").groupBy("id").agg(F.min("copies").alias("copies"))
+    kept. Rows without an id are told apart by their text."""
+    own_id = F.struct(F.col(id_col), F.when(F.col(id_col).isNull(), F.xxhash64(text_col)))
+    sizes = docs.select(own_id.alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
+    taken = mix_sources(sizes, weights, most_copies).where("copies > 0").groupBy("id").agg(F.min("copies").alias("copies"))
     copies = taken.select(F.col("id").alias("_mix_id"), F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("_mix_copy"))
-    return docs.join(copies, docs[id_col] == copies["_mix_id"]).select(*(docs[c] for c in docs.columns))
+    return docs.join(copies, own_id == copies["_mix_id"]).select(*(docs[c] for c in docs.columns))

@@ -237,13 +237,16 @@ def near_duplicate_groups(
 
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, max_distance: int = 3) -> DataFrame:
     """`docs` with the smallest id of each near-duplicate group only, all columns
-    kept. Of repeated rows with that id one stays. Rows without an id can't be
-    told apart by it and all stay."""
+    kept. Of repeated rows with that id one stays; different texts that share an id
+    all stay with it. Rows without an id can't be told apart by it and
+    all stay."""
     groups = near_duplicate_groups(docs, id_col, text_col, shingle, max_distance)
     kept = groups.where("id = component_id").select("id").distinct()
     return (
         docs.join(kept, docs[id_col] == kept.id, "left_semi")
-        .dropDuplicates([id_col])
+        .withColumn("_same_text", F.xxhash64(text_col))
+        .dropDuplicates([id_col, "_same_text"])
+        .drop("_same_text")
         .unionByName(docs.where(F.col(id_col).isNull()))
     )
 

@@ -36,7 +36,7 @@ def lines_of_html(html: Column) -> Column:
 
 def boilerplate_lines(pages: DataFrame, most_share: float = 0.2, least_pages: int = 5) -> DataFrame:
     """`host, line, share`: hashes of the lines that more than `most_share` of a
-    host's pages have, and at least `least_pages` of them.
+    host's pages have, and at least `least_pages` of them, or all of a host with fewer.
 
     `pages` has `page, host, lines`. A line counts once a page. Counts are summed
     before they are shuffled, so a host with a third of all pages, or a line
@@ -46,8 +46,9 @@ def boilerplate_lines(pages: DataFrame, most_share: float = 0.2, least_pages: in
     hashes = F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line)))
     with_line = pages.select("page", "host", F.explode(hashes).alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
     return (
-        with_line.where(F.col("n") >= least_pages)
+        with_line.where("n > 1")
         .join(totals.withColumnRenamed("host", "of"), F.col("host") == F.col("of"))
+        .where(F.col("n") >= F.least("n_pages", F.lit(least_pages)))
         .withColumn("share", F.col("n") / F.col("n_pages"))
         .where(F.col("share") > most_share)
         .select("host", "line", "share")

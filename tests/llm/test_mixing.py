@@ -55,3 +55,12 @@ def test_every_document_is_as_likely_as_its_source_asks(spark):
     first_half = [r.copies for r in found if r.id % 2 == 0 and r.id < 10_000]
     assert sum(first_half) / len(first_half) == pytest.approx(2 / 3, abs=0.03)
     assert {r.copies for r in found if r.id % 2} == {1, 2}
+
+
+def test_longer_documents_are_likelier_and_rows_without_an_id_take_part(spark):
+    rows = [(i, "ab"[i % 2], [5, 500][i // 2 % 2]) for i in range(20_000)]
+    found = mixing.mix_sources(spark.createDataFrame(rows, "id bigint, source string, size bigint")).collect()
+    share = lambda size: sum(r.copies for r in found if r.id % 2 == 0 and r["size"] == size) / 5000
+    assert share(500) > share(5) + 0.1
+    docs = spark.createDataFrame([(None, f"text number {i}", "s") for i in range(50)], "doc_id bigint, text string, source string")
+    assert mixing.mix_documents(docs).distinct().count() == 50

@@ -84,6 +84,12 @@ def test_one_document_of_a_group_stays(odd_docs):
     assert near_duplicates.keep_one_per_group(no_id).count() == 2
 
 
+def test_different_texts_with_one_id_are_not_lost(spark):
+    texts = ["one text about a river and its banks", "quite another text about the price of bread", "one text about a river and its banks"]
+    docs = spark.createDataFrame([(1, t) for t in texts], "doc_id bigint, text string")
+    assert sorted(r.text for r in near_duplicates.keep_one_per_group(docs).collect()) == sorted(set(texts))
+
+
 def test_an_empty_table_has_no_groups(no_docs):
     assert near_duplicates.near_duplicate_groups(no_docs).count() == 0
     assert near_duplicates.keep_one_per_group(no_docs).count() == 0

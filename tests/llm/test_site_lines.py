@@ -22,6 +22,14 @@ def test_a_line_goes_where_its_own_site_repeats_it(spark):
     assert site_lines.drop_boilerplate(pages.limit(0)).count() == 0
 
 
+def test_small_sites_are_cleaned_too(spark):
+    rows = [page(10 * h + i, f"h{h}.example", "Menu", f"text {i}", "twice" if i < 2 else f"once {i}") for h in range(2, 6) for i in range(h)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, host string, lines string")
+    found = site_lines.drop_boilerplate(pages).collect()
+    assert all("Menu" not in r.text and f"text {r.page % 10}" in r.text for r in found)
+    assert {r.page for r in found if "twice" in r.text} == {30, 31, 40, 41, 50, 51}
+
+
 def test_lines_of_stored_pages(spark, tables_small):
     pages = spark.read.parquet(f"{tables_small}/pages.parquet").select(F.explode(site_lines.lines_of_html(F.col("html"))).alias("line"))
     assert pages.where("line = '' or line rlike '</?[a-z]+>|track[(]' or line != trim(line)").count() == 0
