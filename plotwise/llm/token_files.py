@@ -30,8 +30,8 @@ from plotwise.llm.tasks import ship_with_tasks, worker_cache
 
 STRIDE = 512  # bits between two stored ranks
 SHARD_TOKENS = 2_000_000
-# Words whose ids a worker remembers, so that its memory stays bounded.
-REMEMBERED_WORDS = 600_000
+_LETTERS = r"[A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{FF}]"
+SLICE_BYTES = 12_000_000  # text that a task encodes at once: the more, the fewer words come up twice
 
 
 @dataclass
@@ -129,8 +129,19 @@ class WaveletMatrix:
         return ids
 
 
+def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches of `values` that begin at `starts[order]`, one after the other, and
+    where each ends."""
+    sizes = lengths[order]
+    ends = np.cumsum(sizes)
+    places = np.repeat(starts[order] - (ends - sizes), sizes)
+    places += np.arange(len(places))
+    return values[places], ends
+
+
 class WordEncoder:
-    """Encodes texts with a `tokenizers` file word by word, each different word once.
+    """Encodes texts with a `tokenizers` file word by word, each different word of a
+    slice of texts once.
 
     Right for tokenizers that drop white space and never join what stands on
     both sides of it, so a text's ids are those of its words in a row.
@@ -145,48 +156,61 @@ class WordEncoder:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.width = int(len(self.ends_word) - 1).bit_length()
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        """Runs of letters are encoded many at a time and cut where a word ends;
-        anything else by itself."""
-        plain = [w for w in words if w.isascii() and w.isalpha()]
-        for start in range(0, len(plain), 512):
-            batch = plain[start : start + 512]
-            ids = np.array(self.tokenizer.encode(" ".join(batch), add_special_tokens=False).ids, dtype=np.uint32)
-            ends = np.flatnonzero(self.ends_word[ids]) + 1
-            raw, at = ids.tobytes(), 0
-            for word, end in zip(batch, ends.tolist(), strict=True):
-                self.known[word], at = raw[4 * at : 4 * end], end
-        other = [w for w in words if not (w.isascii() and w.isalpha())]
-        for word, found in zip(other, self.tokenizer.encode_batch(other, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, dtype=np.uint32).tobytes()
+        self.groups = [(r"^[a-z]+$", self._ids_of_plain_words), (f"^{_LETTERS}+$", self._ids_of_letter_runs), ("", self._ids_of_each)]
+
+    def _ids_of_plain_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words of a-z, which need no preparation before they are cut."""
+        found = list(map(self.tokenizer.model.tokenize, words))
+        return np.array([token.id for tokens in found for token in tokens], dtype=np.uint32), np.array(list(map(len, found)), dtype=np.int64)
+
+    def _ids_of_each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of `words` in a row, and how many each has."""
+        found = [np.array(f.ids, dtype=np.uint32) for f in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.concatenate([*found, np.empty(0, np.uint32)]), np.array([len(f) for f in found], dtype=np.int64)
+
+    def _ids_of_letter_runs(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same, many words at a time: each is a run of letters, so it is cut where
+        a word ends."""
+        ids, sizes = [], []
+        for start in range(0, len(words), 1024):
+            some = words[start : start + 1024]
+            found = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, dtype=np.uint32)
+            lengths = np.diff(np.flatnonzero(self.ends_word[found]), prepend=-1)
+            if len(lengths) != len(some):  # a letter that the tokenizer takes apart
+                found, lengths = self._ids_of_each(some)
+            ids.append(found)
+            sizes.append(lengths)
+        return np.concatenate([*ids, np.empty(0, np.uint32)]), np.concatenate([*sizes, np.empty(0, np.int64)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of `texts` in a row, and how many each text has."""
         parts = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
         words = parts.flatten().dictionary_encode()
-        # a letter run and the full stop or comma after it are encoded apart anyway
-        keys = []
-        for word in words.dictionary.to_pylist():
-            head, tail = (word[:-1], word[-1]) if word[-1:] in (".", ",") and word[-2:-1].isalpha() else (word, "")
-            keys.append((head.lower() if head.isascii() and head.isalpha() else head, tail))
-        needed = list({k for pair in keys for k in pair})
-        new = [w for w in needed if w not in self.known]
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known.clear()
-            new = needed
-        if new:
-            self._learn(new)
-        chunks = [self.known[head] + self.known[tail] for head, tail in keys]
-        sizes = np.array([len(c) // 4 for c in chunks], dtype=np.int64)
-        starts = np.cumsum(sizes) - sizes
-        flat = np.frombuffer(b"".join(chunks), dtype=np.uint32)
-        order = words.indices.to_numpy(zero_copy_only=False)
-        lengths = sizes[order]
-        ends = np.cumsum(lengths)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = flat[np.repeat(starts[order] - (ends - lengths), lengths) + np.arange(total)]
+        # a letter run and the sign after it are encoded apart anyway
+        spelled = words.dictionary
+        stopped = pc.match_substring_regex(spelled, f'^{_LETTERS}+[.,;:!?)"]$')
+        heads = pc.if_else(stopped, pc.utf8_slice_codeunits(spelled, 0, -1), spelled)
+        tails = pc.if_else(stopped, pc.utf8_slice_codeunits(spelled, -1), "")
+        heads = pc.if_else(pc.match_substring_regex(heads, "^[A-Za-z]+$"), pc.ascii_lower(heads), heads)
+        pieces = pa.chunked_array([heads, tails]).combine_chunks().dictionary_encode()
+
+        found, order, left = [], [], np.arange(len(pieces.dictionary))
+        for pattern, ids_of in self.groups:
+            some = pieces.dictionary.take(pa.array(left))
+            fits = pc.match_substring_regex(some, pattern)
+            found.append(ids_of(some.filter(fits).to_pylist()))
+            fits = fits.to_numpy(zero_copy_only=False)
+            order.append(left[fits])
+            left = left[~fits]
+        ids, sizes, order = (np.concatenate(x) for x in (*zip(*found), order))
+        starts, lengths = np.empty((2, len(sizes)), dtype=np.int64)
+        starts[order], lengths[order] = np.cumsum(sizes) - sizes, sizes
+
+        head_and_tail = pieces.indices.to_numpy(zero_copy_only=False).reshape(2, -1).T.ravel()
+        ids, ends = _gather(ids, starts, lengths, head_and_tail)
+        ends = ends[1::2]
+        lengths = np.diff(ends, prepend=0)
+        ids, ends = _gather(ids, ends - lengths, lengths, words.indices.to_numpy(zero_copy_only=False))
         edges = np.concatenate([[0], ends])[parts.offsets.to_numpy() - parts.offsets[0].as_py()]
         return ids, np.diff(edges)
 
@@ -199,6 +223,23 @@ def _encoder(tokenizer_json: str) -> WordEncoder:
     return kept[key]
 
 
+def slices_of(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The rows of `batches`, in order, in record batches that end once they have `size`
+    bytes of text."""
+    held, so_far = [], 0
+    for batch in batches:
+        first = 0
+        for place, length in enumerate(pc.binary_length(batch.column("text")).to_pylist(), 1):
+            so_far += length or 0
+            if so_far >= size:
+                yield pa.concat_batches([*held, batch.slice(first, place - first)])
+                held, so_far, first = [], 0, place
+        if first < batch.num_rows:
+            held.append(batch.slice(first))
+    if held:
+        yield pa.concat_batches(held)
+
+
 _SHARD = pa.schema(
     [
         ("part", pa.int32()),  # the writing task, in order of ids
@@ -255,17 +296,15 @@ def write_token_files(
             }
             return pa.RecordBatch.from_pylist([row], schema=_SHARD)
 
-        for batch in batches:
-            for first in range(0, batch.num_rows, 512):
-                some = batch.slice(first, 512)
-                ids, counts = encoder.encode(some.column("text"))
-                held.append(np.insert(ids, np.cumsum(counts), end_id))
-                doc_ids.append(some.column("id").to_numpy(zero_copy_only=False))
-                doc_tokens.append(counts + 1)
-                if sum(map(len, held)) >= shard_tokens:
-                    yield shard()
-                    written += sum(map(len, held))
-                    held, doc_ids, doc_tokens = [], [], []
+        for some in slices_of(batches, min(SLICE_BYTES, 4 * shard_tokens)):
+            ids, counts = encoder.encode(some.column("text"))
+            held.append(np.insert(ids, np.cumsum(counts), end_id))
+            doc_ids.append(some.column("id").to_numpy(zero_copy_only=False))
+            doc_tokens.append(counts + 1)
+            if sum(map(len, held)) >= shard_tokens:
+                yield shard()
+                written += sum(map(len, held))
+                held, doc_ids, doc_tokens = [], [], []
         if held:
             yield shard()
 
