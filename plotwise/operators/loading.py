@@ -10,6 +10,7 @@ land in a single task.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -176,28 +177,21 @@ def load_summary(loaded: DataFrame) -> DataFrame:
     """One row: listing count, distinct districts and types, mean price and
     area, and rows per source as a map.
 
-    Computed in two aggregation levels (per source, then over the few source
-    rows) so the per-source map needs no join.
+    Each figure is a row of its own that the last step puts together; distinct names
+    are counted over tasks and never gathered.
     """
-    per_source = loaded.groupBy("source").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("price").alias("sum_price"),
-        F.count("price").alias("n_price"),
-        F.sum("area").alias("sum_area"),
-        F.count("area").alias("n_area"),
-        F.collect_set("district_name").alias("districts"),
-        F.collect_set("property_type").alias("types"),
-    )
-    return per_source.agg(
-        F.sum("n").cast("bigint").alias("total_listings"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("districts")))).cast("bigint").alias("unique_districts"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("types")))).cast("bigint").alias("unique_property_types"),
-        (F.sum("sum_price") / F.sum("n_price")).alias("avg_price"),
-        (F.sum("sum_area") / F.sum("n_area")).alias("avg_area"),
-        F.map_from_entries(
-            F.collect_list(F.struct(F.coalesce(F.col("source"), F.lit("null")), F.col("n").cast("bigint")))
-        ).alias("by_source"),
-    )
+    distinct = lambda column, name: loaded.select(column).distinct().agg(F.count(column).alias(name))
+    per_source = loaded.groupBy("source").agg(F.count(F.lit(1)).alias("n"))
+    entries = F.collect_list(F.struct(F.coalesce(F.col("source"), F.lit("null")), F.col("n").cast("bigint")))
+    parts = [
+        loaded.agg(F.count(F.lit(1)).alias("total_listings"), F.avg("price").alias("avg_price"), F.avg("area").alias("avg_area")),
+        distinct("district_name", "unique_districts"),
+        distinct("property_type", "unique_property_types"),
+        per_source.agg(F.map_from_entries(entries).alias("by_source")),
+    ]
+    together = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+    columns = ["total_listings", "unique_districts", "unique_property_types", "avg_price", "avg_area", "by_source"]
+    return together.agg(*[F.first(c, ignorenulls=True).alias(c) for c in columns])
 
 
 def latest_checks(classified: DataFrame) -> DataFrame:
