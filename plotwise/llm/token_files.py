@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 from plotwise.llm.tasks import ship_with_tasks, worker_cache
 
 STRIDE = 512  # bits between two stored ranks
-SHARD_TOKENS = 2_000_000
+SHARD_TOKENS = 1_000_000
 _LETTERS = r"[A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{FF}]"
-SLICE_BYTES = 12_000_000  # text that a task encodes at once: the more, the fewer words come up twice
+SLICE_BYTES = 5_000_000  # text that a task encodes at once: the more, the fewer words come up twice
 
 
 @dataclass
@@ -134,8 +134,9 @@ def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, order:
     where each ends."""
     sizes = lengths[order]
     ends = np.cumsum(sizes)
-    places = np.repeat(starts[order] - (ends - sizes), sizes)
-    places += np.arange(len(places))
+    small = np.int32 if len(values) + int(sizes.sum()) < 2**31 else np.int64  # half the memory
+    places = np.repeat((starts[order] - (ends - sizes)).astype(small), sizes)
+    places += np.arange(len(places), dtype=small)
     return values[places], ends
 
 
@@ -307,6 +308,7 @@ def write_token_files(
                 held, doc_ids, doc_tokens = [], [], []
         if held:
             yield shard()
+        pa.default_memory_pool().release_unused()  # the worker lives on
 
     lowest = F.lit(-(2**63)).cast("bigint")
     rows = docs.select(F.coalesce(F.col(id_col).cast("bigint"), lowest).alias("id"), F.col(text_col).alias("text"))
@@ -328,7 +330,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(k, 1).to_pylist()[0] for k in range(batch.num_rows)):  # one shard in memory at a time
                 raw = shard_matrix(row).decode().astype("<u4").tobytes()
                 doc_ids, ends = np.frombuffer(row["doc_ids"], "<i8"), np.cumsum(np.frombuffer(row["doc_tokens"], "<i8"))
                 starts = np.concatenate([[0], ends[:-1]])
