@@ -138,20 +138,24 @@ class PhraseIndex:
 
 
 def leak_report(docs: DataFrame, items: DataFrame, window: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """`id, n_words, n_hit, items` for every row of `docs`: its words, how many of
-    them lie in a passage of the benchmark, and the ids of those items in order.
+    """`id, n_words, n_hit, items, similar_items` for every row of `docs`: its words, how
+    many of them lie in a passage of the benchmark, the ids of those items in order, and
+    the ids of items of which it has a passage at least in a slightly changed form.
 
     No words, no id, or an empty benchmark mean no hits; an empty table gives no
     rows.
     """
-    spans = PhraseIndex(docs, items, id_col, text_col).exact(window)
-    spans = write_snapshot(spans, f"{new_run_dir(docs.sparkSession, 'phrase_matches')}/spans")
+    index, folder = PhraseIndex(docs, items, id_col, text_col), new_run_dir(docs.sparkSession, "phrase_matches")
+    spans = write_snapshot(index.exact(window), f"{folder}/spans")
+    near = write_snapshot(index.nearby(window).select("doc", "item"), f"{folder}/near").unionByName(spans.select("doc", "item"))
     hit = spans.select("doc", F.explode(F.sequence("first", "last")).alias("pos")).distinct().groupBy("doc").agg(F.count("pos").alias("n_hit"))
     named = spans.groupBy("doc").agg(F.sort_array(F.collect_set("item")).alias("items"))
     counted = docs.select(F.col(id_col).alias("id"), F.size(words_of(F.col(text_col))).cast("bigint").alias("n_words"))
-    found = hit.join(named, "doc")
+    similar = near.groupBy("doc").agg(F.sort_array(F.collect_set("item")).alias("similar_items"))
+    found = similar.join(hit.join(named, "doc"), "doc", "left")
+    listed = lambda name: F.coalesce(name, F.array().cast("array<string>")).alias(name)
     return counted.join(found, counted.id == found.doc, "left").select(
-        "id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items")
+        "id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"), listed("items"), listed("similar_items")
     )
 
 

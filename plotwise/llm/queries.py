@@ -44,7 +44,8 @@ def tokenized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, how many of its words repeat passages of the benchmark
-    and which items those are, as a digest of their ids."""
+    and which items those are, as a digest of their ids. Items that it has in a
+    slightly changed form are listed too."""
     report = decontamination.leak_report(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
     return report.select(
         F.col("id").alias("doc_id"),
@@ -53,6 +54,7 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("items").cast("bigint").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
+        "similar_items",
     )
 
 

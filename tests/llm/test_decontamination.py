@@ -47,7 +47,10 @@ def test_a_changed_word_does_not_hide_a_passage(spark):
     item = "one two three four five six seven eight nine ten eleven twelve"
     texts = [item.replace("six", "6 and"), item, "one two three", "nothing of that kind at all"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
-    index = decontamination.PhraseIndex(docs, spark.createDataFrame([("a", item)], "item_id string, text string"))
+    items = spark.createDataFrame([("a", item)], "item_id string, text string")
+    report = {r.id: (r["items"], r.similar_items) for r in decontamination.leak_report(docs, items).collect()}
+    assert report == {0: ([], ["a"]), 1: (["a"], ["a"]), 2: ([], []), 3: ([], [])}
+    index = decontamination.PhraseIndex(docs, items)
     assert [r.doc for r in index.exact().collect()] == [1]
     assert sorted(r.doc for r in index.nearby().collect()) == [0, 1]
 
