@@ -74,6 +74,8 @@ def spread(df: DataFrame) -> DataFrame:
     """`df` over at least the cluster's default parallelism. A table stored in
     a few files would otherwise run a heavy per-row step (page parsing, pair
     scoring) in a few tasks; tables with more partitions are left as they are,
-    so large inputs pay no extra shuffle."""
+    so large inputs pay no extra shuffle, and so are streams."""
+    if df.isStreaming:
+        return df
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(parallelism) if df.rdd.getNumPartitions() < parallelism else df

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plotwise.operators import duplicates, market, reports
+from plotwise.operators import criteria, demand, duplicates, market, reports
 from plotwise.plans.tables import classify_checks
 from plotwise.sources import new_run_dir, read_table, write_snapshot
 
@@ -31,3 +31,10 @@ def time_on_market(spark: SparkSession, tables_dir: str) -> DataFrame:
 def asking_price_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each available listing's price per m² against its district and property type."""
     return market.asking_price_ratings(read_table(spark, tables_dir, "listings"))
+
+
+def unmet_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What buyers ask for in each district and property type, how much of it nothing on
+    offer meets, and how much is on offer."""
+    validated = criteria.validate_criteria(read_table(spark, tables_dir, "criteria_requests"), read_table(spark, tables_dir, "district_names"))
+    return demand.unmet_demand(demand.request_wishes(validated), read_table(spark, tables_dir, "listings"))

@@ -1,6 +1,7 @@
 """The market jobs' results as plain SQL, compared with them in the tests."""
 
 from plotwise.plans.ingest_sql import LEDGER_ID
+from plotwise.plans.matching_sql import _VECTORS
 from plotwise.plans.tables_sql import _STATUS
 
 DUPLICATE_GROUPS = """
@@ -49,3 +50,20 @@ SELECT *, price_per_m2 / peer_median AS ratio,
 FROM (SELECT *, count(*) OVER w AS peers, median(price_per_m2) OVER w AS peer_median FROM p
       WINDOW w AS (PARTITION BY district_id, property_type_id))
 """
+
+UNMET_DEMAND = f"""
+WITH {_VECTORS},
+w AS (SELECT DISTINCT v.request_id, v.district_id, v.property_type_id, v.legal, v.number_of_bedrooms AS beds,
+        v.number_of_toilets AS toilets, r.price_range AS p, r.area_range AS a
+      FROM vectors v JOIN criteria_requests r USING (request_id)),
+judged AS (SELECT w.*, EXISTS (SELECT 1 FROM listings l WHERE l.is_available AND l.district_id = w.district_id
+    AND l.property_type_id = w.property_type_id AND l.legal = w.legal
+    AND l.price BETWEEN p.min_price AND p.max_price AND l.area BETWEEN a.min_area AND a.max_area
+    AND NOT isnan(l.price) AND NOT isnan(l.area) AND NOT isnan(p.max_price) AND NOT isnan(a.max_area)
+    AND (w.property_type_id = 4 OR (l.number_of_bedrooms >= w.beds AND l.number_of_toilets >= w.toilets))) AS met
+  FROM w)
+SELECT district_id, property_type_id, count(*) AS wishes, count(*) FILTER (NOT met) AS unmet,
+  (SELECT count(*) FROM listings l WHERE l.is_available AND l.district_id = judged.district_id
+     AND l.property_type_id = judged.property_type_id) AS on_offer
+FROM judged GROUP BY district_id, property_type_id
+"""

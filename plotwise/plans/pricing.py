@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from plotwise.functions import merge_district_halves, price_legal_code, price_type_code
 from plotwise.functions.labels import PRICE_LEGAL_CODES, PRICE_TYPE_CODES
-from plotwise.operators import backtest, pricing
+from plotwise.operators import backtest, drift, price_ranges, pricing
 from plotwise.operators.common import first_scalar, ntz, sized
 from plotwise.operators.criteria import ids_by_name
 from plotwise.plans.common import DEFAULT_RUN_TIME, write_report
@@ -444,3 +444,24 @@ def backtest_price_model(spark: SparkSession, tables_dir: str, cut_off: dt.datet
     estimates = write_snapshot(backtest.estimates_after(rows, cut_off), f"{out}/estimates")
     write_snapshot(backtest.monthly_errors(estimates), f"{out}/monthly_errors")
     return estimates.drop("usual_price")
+
+
+def price_feature_drift(spark: SparkSession, tables_dir: str, cut_off: dt.datetime = dt.datetime(2025, 10, 1)) -> DataFrame:
+    """How far the listings of each month from `cut_off` on have moved from older ones,
+    feature by feature."""
+    return drift.feature_drift(pricing.training_rows(read_table(spark, tables_dir, "listings"), extra=("created_at",)), cut_off)
+
+
+def price_range_estimates(spark: SparkSession, tables_dir: str, seed: int = pricing.STACK_SEED) -> DataFrame:
+    """Holdout listings with the range that their price should lie in. Also writes a range
+    for every valid price request, and reports the share of holdout prices in theirs."""
+    out = new_run_dir(spark, "price_range_estimates")
+    rows = pricing.split(_rows(spark, tables_dir), seed)
+    ranges = [write_snapshot(table, f"{out}/model/{i}") for i, table in enumerate(price_ranges.fit_price_ranges(rows.where("not is_holdout")))]
+    requested = price_ranges.price_ranges(_request_features(spark, tables_dir), ranges)
+    write_snapshot(requested.select("request_id", "low", "high"), f"{out}/requests")
+    held_out = price_ranges.price_ranges(rows.where("is_holdout"), ranges).select("url_id", "price", "low", "high")
+    held_out = write_snapshot(held_out, f"{out}/holdout")
+    inside = held_out.agg(F.avg(F.col("price").between(F.col("low"), F.col("high")).cast("int")))
+    write_report(spark, out, "price_range_estimates", {"share_in_range": first_scalar(inside)})
+    return held_out

@@ -56,3 +56,27 @@ LEFT JOIN district_points p ON p.district_name =
   CASE WHEN c.district IN ('Bắc Từ Liêm', 'Nam Từ Liêm') THEN 'Từ Liêm' ELSE c.district END
 WHERE c.error IS NULL
 """
+
+FEATURE_DRIFT = f"""
+WITH {_ROWS},
+r AS (SELECT k.*, CASE WHEN created_at >= '2025-10-01' THEN date_trunc('month', created_at)::date END AS month
+      FROM kept k JOIN listings l USING (url_id) WHERE l.created_at IS NOT NULL),
+v AS (UNPIVOT (SELECT month, area, lat, lon, price, number_of_bedrooms::double AS number_of_bedrooms,
+                 number_of_toilets::double AS number_of_toilets, legal::double AS legal, district::double AS district,
+                 property_type_id::double AS property_type_id FROM r)
+      ON COLUMNS(* EXCLUDE (month)) INTO NAME feature VALUE value),
+steps AS (SELECT feature, value, cume_dist() OVER (PARTITION BY feature ORDER BY value) AS share,
+            count(*) OVER (PARTITION BY feature) AS n FROM v WHERE month IS NULL AND feature IN ('area', 'lat', 'lon', 'price')),
+ends AS (SELECT feature, k, min(value) AS edge FROM steps, range(1, 10) t(k) WHERE round(share * n) * 10 >= k * n GROUP BY feature, k),
+b AS (SELECT month, feature, CASE WHEN feature IN ('area', 'lat', 'lon', 'price')
+        THEN (SELECT count(*) FROM ends e WHERE e.feature = v.feature AND e.edge < v.value) ELSE value END AS bin FROM v),
+months AS (SELECT feature, month, count(*) AS listings FROM b WHERE month IS NOT NULL GROUP BY ALL),
+past AS (SELECT feature, count(*) AS rows FROM b WHERE month IS NULL GROUP BY ALL),
+bins AS (SELECT DISTINCT m.feature, m.month, m.listings, bin FROM months m JOIN b ON b.feature = m.feature
+         AND (b.month IS NULL OR b.month = m.month)),
+shares AS (SELECT bins.*,
+    greatest(0.0001, (SELECT count(*) FROM b WHERE b.feature = bins.feature AND b.bin = bins.bin AND b.month IS NULL) / past.rows) AS p,
+    greatest(0.0001, (SELECT count(*) FROM b WHERE b.feature = bins.feature AND b.bin = bins.bin AND b.month = bins.month) / listings) AS q
+  FROM bins JOIN past USING (feature))
+SELECT month, feature, listings, sum((q - p) * ln(q / p)) AS drift FROM shares GROUP BY month, feature, listings
+"""

@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plotwise.operators import reports
+from plotwise.operators import places, reports
 from plotwise.sources import new_run_dir, read_table, write_snapshot
 
 # Province whose boundary features the district map draws.
@@ -84,6 +84,18 @@ def district_choropleth(spark: SparkSession, tables_dir: str, province: str = RE
     return reports.district_choropleth(selected, averages, reports.boundary_centroids(selected))
 
 
+def verify_listing_districts(spark: SparkSession, tables_dir: str, province: str = REPORT_PROVINCE) -> DataFrame:
+    """The district each listing is filed under beside the one its point lies in."""
+    listings, names = read_table(spark, tables_dir, "listings"), read_table(spark, tables_dir, "district_names")
+    return places.locate_listings(listings, names, _selected(spark, tables_dir, province))
+
+
+def listing_map_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The listing map summed up in tiles, written partitioned by zoom level."""
+    tiles = places.map_tiles(reports.point_series(_base(spark, tables_dir)))
+    return write_snapshot(tiles, f"{new_run_dir(spark, 'listing_map_tiles')}/tiles", partition_by=["zoom"])
+
+
 def market_report(spark: SparkSession, tables_dir: str, province: str = REPORT_PROVINCE) -> DataFrame:
     """The report endpoint: all ten datasets from one persisted base, each
     written under the run folder. Returns the manifest: one row per dataset

@@ -130,3 +130,45 @@ WHERE lat IS NOT NULL AND lon IS NOT NULL AND district_name IS NOT NULL AND prop
   AND property_type_id IS NOT NULL AND price > 0 AND area > 0 AND isfinite(price) AND isfinite(area)
 GROUP BY 1, 2
 """
+
+LISTING_DISTRICTS = f"""
+WITH {_SELECTED},
+polygons AS (SELECT shape_file, position, district_name, unnest(p) AS rings, generate_subscripts(p, 1) AS polygon FROM (
+  SELECT *, from_json(CASE geometry_type WHEN 'Polygon' THEN '[' || coordinates || ']' WHEN 'MultiPolygon' THEN coordinates END,
+                      '[[[["DOUBLE"]]]]') AS p
+  FROM sel WHERE district_name IS NOT NULL)),
+rings AS (SELECT * EXCLUDE (rings), unnest(rings) AS points, generate_subscripts(rings, 1) AS ring FROM polygons),
+ends AS (SELECT *, unnest(range(1, len(points) + 1)) AS i FROM rings),
+edges AS (SELECT shape_file, position, district_name, polygon, ring, points[i][1] AS x1, points[i][2] AS y1,
+            points[i % len(points) + 1][1] - points[i][1] AS dx, points[i % len(points) + 1][2] - points[i][2] AS dy FROM ends),
+spots AS (SELECT url_id, lon AS x, lat AS y FROM listings WHERE lat <> -1 AND lon <> -1 AND NOT isnan(lat) AND NOT isnan(lon)),
+near AS (SELECT *, CASE WHEN dx = 0 AND dy = 0 THEN 0
+           ELSE greatest(0, least(1, ((x - x1) * dx + (y - y1) * dy) / (dx * dx + dy * dy))) END AS t FROM spots, edges),
+inside AS (
+  SELECT url_id, shape_file, position, district_name, polygon, ring,
+    count(*) FILTER ((y1 > y) <> (y1 + dy > y) AND x < x1 + dx * (y - y1) / dy) % 2 = 1
+    OR bool_or(sqrt((x - x1 - t * dx) ** 2 + (y - y1 - t * dy) ** 2) <= 1e-9) AS held
+  FROM near GROUP BY ALL),
+located AS (
+  SELECT url_id, arg_min(district_name, (shape_file, position)) AS located_district FROM (
+    SELECT url_id, shape_file, position, district_name FROM inside GROUP BY url_id, shape_file, position, district_name, polygon
+    HAVING bool_or(held AND ring = 1) AND NOT bool_or(held AND ring > 1)) GROUP BY url_id),
+stated AS (SELECT url_id, lat, lon, CASE WHEN n.district_name IN ('Bắc Từ Liêm', 'Nam Từ Liêm') THEN 'Từ Liêm' ELSE n.district_name END
+             AS stated_district FROM listings l LEFT JOIN district_names n USING (district_id))
+SELECT url_id, stated_district, located_district, CASE
+    WHEN lat IS NULL OR lon IS NULL OR isnan(lat) OR isnan(lon) OR lat = -1 OR lon = -1 THEN 'no_point'
+    WHEN located_district IS NULL THEN 'outside' WHEN stated_district IS NULL THEN 'unstated'
+    WHEN stated_district = located_district THEN 'match' ELSE 'mismatch' END AS verdict
+FROM stated LEFT JOIN located USING (url_id)
+"""
+
+MAP_TILES = f"""
+WITH p AS ({MAP_POINTS}),
+z AS (SELECT unnest(range(8, 17)) AS zoom),
+t AS (
+  SELECT zoom::int AS zoom, floor((lon + 180) / 360 * 2 ** zoom)::int AS x,
+    floor((1 - ln(tan(radians(lat)) + 1 / cos(radians(lat))) / pi()) / 2 * 2 ** zoom)::int AS y,
+    CASE WHEN price > 0 AND area > 0 AND isfinite(price) AND isfinite(area) THEN price * 1000 / area END AS per_m2
+  FROM p, z WHERE lat BETWEEN -85 AND 85 AND lon >= -180 AND lon < 180 AND lat <> -1 AND lon <> -1)
+SELECT zoom, x, y, count(*) AS listings, quantile_cont(per_m2, 0.5) AS median_price_per_m2 FROM t GROUP BY zoom, x, y
+"""

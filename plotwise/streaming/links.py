@@ -12,24 +12,30 @@ from plotwise.streaming.common import append_to_sink, read_sink, run_stream
 EMITTED_SCHEMA = StructType().add("source", "string").add("url_id", "string").add("url", "string").add("seq", "long")
 
 
+def first_links(pages: DataFrame) -> DataFrame:
+    """`source, url_id, first, since, until` for every id on a stream of index pages: its
+    smallest `(seq, url)`, and the times of the batches that first and last had it."""
+    links = extract.index_links(pages).where("url_id is not null").withColumn("_batch", F.current_timestamp())
+    return links.groupBy("source", "url_id").agg(
+        F.min(F.struct("seq", "url")).alias("first"), F.min("_batch").alias("since"), F.max("_batch").alias("until")
+    )
+
+
 def stream_new_links(
     spark: SparkSession, landing: str, schema: StructType, ledger: DataFrame, sink: str, checkpoint: str
 ) -> None:
     """Read fetched index pages as they land and append links whose listing
-    id is neither in the crawl ledger nor emitted before. Within a batch the
-    url of an id is that of its smallest-seq page (then the smaller url)."""
-    known_static = extract.ledger_ids(ledger).distinct()
+    id is neither in the crawl ledger nor seen before. Within a batch the
+    url of an id is that of its smallest-seq page (then the smaller url). The ids
+    seen are the stream's state, so earlier output is never read again."""
+    known = extract.ledger_ids(ledger).distinct()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        links = extract.index_links(batch)
-        firsts = links.groupBy("source", "url_id").agg(F.min(F.struct("seq", "url")).alias("m")).select(
-            "source", "url_id", F.col("m.url").alias("url"), F.col("m.seq").alias("seq")
-        ).where(F.col("url_id").isNotNull())
-        emitted = read_sink(spark, sink, EMITTED_SCHEMA, before_batch=batch_id).select("source", "url_id")
-        fresh = firsts.join(known_static, ["source", "url_id"], "left_anti").join(emitted, ["source", "url_id"], "left_anti")
-        append_to_sink(fresh, sink, batch_id)
-
-    run_stream(spark, landing, schema, checkpoint, handle)
+        # the time of a batch is kept with the checkpoint, so a repeated batch has the same
+        new = batch.where("since = until").select("source", "url_id", "first.url", "first.seq")
+        append_to_sink(new.join(known, ["source", "url_id"], "left_anti"), sink, batch_id)
+
+    run_stream(spark, landing, schema, checkpoint, handle, prepare=first_links)
 
 
 def emitted_links(spark: SparkSession, sink: str) -> DataFrame:

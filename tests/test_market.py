@@ -16,6 +16,7 @@ CASES = [
     (market.duplicate_listing_groups, market_sql.DUPLICATE_GROUPS),
     (market.time_on_market, market_sql.TIME_ON_MARKET),
     (market.asking_price_ratings, market_sql.ASKING_PRICE_RATINGS),
+    (market.unmet_demand, market_sql.UNMET_DEMAND),
 ]
 
 

@@ -17,6 +17,7 @@ CASES = [
     (pricing.district_baseline_metrics, pricing_sql.DISTRICT_BASELINE),
     (pricing.validate_price_requests, pricing_sql.PRICE_REQUEST_ERRORS),
     (pricing.price_request_features, pricing_sql.PRICE_REQUEST_FEATURES),
+    (pricing.price_feature_drift, pricing_sql.FEATURE_DRIFT),
 ]
 
 
