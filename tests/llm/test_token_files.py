@@ -44,6 +44,22 @@ def test_word_by_word_ids_are_those_of_the_whole_text(text):
     assert ids.tolist() == sum(whole, []) and counts.tolist() == [len(w) for w in whole]
 
 
+def test_words_are_encoded_once_while_they_are_remembered(monkeypatch):
+    import pyarrow as pa
+
+    with open(tokenizer_path(), encoding="utf-8") as file:
+        encoder = token_files.WordEncoder(file.read())
+    asked, (pattern, ids_of) = [], encoder.groups[0]
+    encoder.groups[0] = (pattern, lambda words: asked.extend(words) or ids_of(words))
+    first = encoder.encode(pa.array(["one two", "two three"]))
+    again = encoder.encode(pa.array(["three four", "one two"]))
+    assert sorted(asked) == ["four", "one", "three", "two"]
+    monkeypatch.setattr(token_files, "MOST_WORDS", 3)
+    afresh = encoder.encode(pa.array(["one two", "two three"]))
+    assert [x.tolist() for x in afresh] == [x.tolist() for x in first]
+    assert again[0].tolist()[-again[1][1]:] == first[0].tolist()[: first[1][0]]
+
+
 def test_a_wavelet_matrix_answers_without_decoding():
     rng = random.Random(1)
     ids = np.array([int(rng.paretovariate(0.6)) % 3000 for _ in range(3000)], dtype=np.uint32)
