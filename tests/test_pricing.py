@@ -114,3 +114,11 @@ def test_boosters_beat_mean_predictor(spark, tables_mid, job, seed):
     mae = pred.agg(F.avg(F.abs(F.col("price") - F.col("predicted_price")))).first()[0]
     assert pred.count() == rows.where(F.col("is_holdout")).count()
     assert mae < mean_mae
+
+
+def test_a_lone_fit_is_spread_over_the_cores(spark):
+    rows = spark.range(200_000)
+    cores = spark.sparkContext.defaultParallelism
+    assert ops.sized_for_fitting(rows).rdd.getNumPartitions() == min(cores, 4)
+    assert ops.sized_for_fitting(rows, fits=cores).rdd.getNumPartitions() == 1
+    assert ops.sized_for_fitting(rows.limit(1000)).rdd.getNumPartitions() == 1
