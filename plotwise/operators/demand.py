@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from plotwise.functions import classify_legal, search_type_code
 
 KIND = ["district_id", "property_type_id", "legal"]
+CELL = [*KIND, "price_class", "area_class"]
 LAND = 4
 # Classes beyond these hold all smaller and all larger values.
 _SMALLEST, _LARGEST = -4, 24
@@ -74,17 +75,21 @@ def offers_in_cells(listings: DataFrame, extra: tuple[str, ...] = ()) -> DataFra
     return listings.where(F.col("is_available") & _usable("price", "area")).select(*KIND, "price", "area", *rooms, *classes, *extra)
 
 
+def _fits(wish, offer) -> Column:
+    """Whether an offer of the wish's cell meets it. `wish` and `offer` give the column of
+    a name. Rooms don't matter for land."""
+    ranges = [offer(c).between(wish(f"min_{c}"), wish(f"max_{c}")) for c in ("price", "area")]
+    rooms = (offer("bedrooms") >= wish("min_bedrooms")) & (offer("toilets") >= wish("min_toilets"))
+    return ranges[0] & ranges[1] & ((offer("property_type_id") == LAND) | rooms)
+
+
 def meet(wishes: DataFrame, offers: DataFrame, how: str = "inner") -> DataFrame:
-    """Join wishes with the offers that meet them; both come in cells. Rooms don't matter
-    for land."""
-    w, o = wishes.alias("w"), offers.alias("o")
-    fits = F.lit(True)
-    for c in [*KIND, "price_class", "area_class"]:
-        fits = fits & (F.col(f"w.{c}") == F.col(f"o.{c}"))
-    for c in ("price", "area"):
-        fits = fits & F.col(f"o.{c}").between(F.col(f"w.min_{c}"), F.col(f"w.max_{c}"))
-    rooms = (F.col("o.bedrooms") >= F.col("w.min_bedrooms")) & (F.col("o.toilets") >= F.col("w.min_toilets"))
-    return w.join(o, fits & ((F.col("w.property_type_id") == LAND) | rooms), how)
+    """Join wishes with the offers that meet them; both come in cells."""
+    w, o = (lambda c: F.col(f"w.{c}")), (lambda c: F.col(f"o.{c}"))
+    fits = _fits(w, o)
+    for c in CELL:
+        fits = fits & (w(c) == o(c))
+    return wishes.alias("w").join(offers.alias("o"), fits, how)
 
 
 def unmet_demand(wishes: DataFrame, listings: DataFrame) -> DataFrame:
@@ -105,5 +110,14 @@ def unmet_demand(wishes: DataFrame, listings: DataFrame) -> DataFrame:
 def listing_alerts(wishes: DataFrame, listings: DataFrame) -> DataFrame:
     """`user_type, user_id, url_id, subscriptions`: listings created since a user subscribed
     that meet at least one of the user's subscriptions, and how many they meet."""
-    pairs = meet(wishes_in_cells(wishes), offers_in_cells(listings, ("url_id", "created_at"))).where("created_at >= since")
-    return pairs.groupBy("user_type", "user_id", "url_id").agg(F.count(F.lit(1)).alias("subscriptions"))
+    user, lowest, highest = ["user_type", "user_id"], ["since", "min_price", "min_area", "min_bedrooms", "min_toilets"], ["max_price", "max_area"]
+    # A listing lies in one cell, so it meets all wishes that a user has there in one row,
+    # and the alerts, far more than listings and wishes, needn't be brought together.
+    # The loosest limits of those wishes rule out most listings.
+    of_users = wishes_in_cells(wishes).groupBy(*CELL, *user).agg(
+        *[F.min(c).alias(c) for c in lowest], *[F.max(c).alias(c) for c in highest], F.collect_list(F.struct(*lowest, *highest)).alias("wishes")
+    )
+    pairs = meet(of_users, offers_in_cells(listings, ("url_id", "created_at"))).where("created_at >= since")
+    met = F.filter("wishes", lambda wish: _fits(lambda c: wish[c], lambda c: F.col(f"o.{c}")) & (F.col("created_at") >= wish["since"]))
+    subscriptions = F.when(F.size("wishes") == 1, 1).otherwise(F.size(met)).cast("bigint")
+    return pairs.select(*user, "url_id", subscriptions.alias("subscriptions")).where("subscriptions > 0")

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from plotwise.functions.labels import USER_TYPES
 from plotwise.operators.demand import listing_alerts
-from plotwise.streaming.common import append_to_sink, read_sink, run_stream
+from plotwise.streaming.common import append_attempt, read_attempts, run_stream
 
 ALERTS_SCHEMA = StructType().add("user_type", "string").add("user_id", "string").add("url_id", "string").add("subscriptions", "long")
 
@@ -19,11 +19,11 @@ def stream_listing_alerts(spark: SparkSession, landing: str, schema: StructType,
     reachable = wishes.where(wishes.user_type.isin(*USER_TYPES))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_to_sink(listing_alerts(reachable, batch), outbox, batch_id)
+        append_attempt(listing_alerts(reachable, batch), outbox, batch_id)
 
     run_stream(spark, landing, schema, checkpoint, handle, prepare=lambda listings: listings.dropDuplicates(["url_id"]))
 
 
 def sent_alerts(spark: SparkSession, outbox: str) -> DataFrame:
     """Every alert once: a batch that ran again after a failure wrote its alerts again."""
-    return read_sink(spark, outbox, ALERTS_SCHEMA).drop("batch_id").distinct()
+    return read_attempts(spark, outbox, ALERTS_SCHEMA).drop("batch_id")

@@ -40,11 +40,13 @@ def append_attempt(df: DataFrame, path: str, batch_id: int) -> None:
     rows.write.mode("append").partitionBy("batch_id", "attempt").parquet(path)
 
 
-def read_attempts(spark: SparkSession, path: str, schema: StructType, upto_batch: int) -> DataFrame:
-    """Rows of batches up to `upto_batch`, with `batch_id`. Of a batch that was replayed
+def read_attempts(spark: SparkSession, path: str, schema: StructType, upto_batch: int | None = None) -> DataFrame:
+    """Rows of all batches or of those up to `upto_batch`, with `batch_id`. Of a batch that was replayed
     after a failure only the last attempt counts."""
     full = StructType([*schema.fields, StructField("batch_id", LongType()), StructField("attempt", LongType())])
-    rows = read_if_present(spark, path, full).where(F.col("batch_id") <= upto_batch)
+    rows = read_if_present(spark, path, full)
+    if upto_batch is not None:
+        rows = rows.where(F.col("batch_id") <= upto_batch)
     last = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
     return rows.join(last, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
