@@ -3,6 +3,9 @@
 Each digest is assembled with column expressions and bounded collections:
 a district block holds at most k rows, a message at most one block per
 requested district. Text from listings is escaped for its format.
+
+Listing texts are most of the data, so a digest's are brought together by
+subscription once, for all steps that follow.
 """
 
 from __future__ import annotations
@@ -79,7 +82,7 @@ def email_bodies(details: DataFrame, subscriptions: DataFrame, recipients: DataF
     )
     header = "<tr>" + "".join(f"<th>{c}</th>" for c in EMAIL_COLUMNS) + "</tr>"
     routed = recipients.where(F.col("user_type") == "email").select("user_id", "subscription_id")
-    rows = details.join(routed, "subscription_id").withColumn("tr", row)
+    rows = details.repartition("subscription_id").join(routed, "subscription_id").withColumn("tr", row)
     blocks = rows.groupBy("user_id", "subscription_id", "district_id", "district_name").agg(
         F.array_sort(F.collect_list(F.struct("rank", "tr"))).alias("rows")
     ).select(
@@ -118,7 +121,7 @@ def _chat_line() -> Column:
 def chat_messages(details: DataFrame, recipients: DataFrame) -> DataFrame:
     """One Markdown digest per chat recipient's routed subscription."""
     routed = recipients.where(F.col("user_type") == "telegram").select("user_id", "subscription_id")
-    rows = details.join(routed, "subscription_id").withColumn("line", _chat_line())
+    rows = details.repartition("subscription_id").join(routed, "subscription_id").withColumn("line", _chat_line())
     blocks = rows.groupBy("user_id", "subscription_id", "district_id", "district_name").agg(
         F.array_sort(F.collect_list(F.struct("rank", "line"))).alias("lines")
     ).select(

@@ -84,6 +84,24 @@ def test_route_keeps_latest_subscription_with_matches(spark):
     assert [(r.user_id, r.subscription_id, r.matches) for r in got] == [("u", 2, 2)]
 
 
+def test_only_routed_matches_of_the_channel_are_sent(spark):
+    # Matches and recipients are made up for the test.
+    matches = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (3, "d")], "subscription_id long, url_id string")
+    to = spark.createDataFrame([("email", "u", 2), ("telegram", "v", 3)], "user_type string, user_id string, subscription_id long")
+    sent = {c: sorted(r.url_id for r in ops.routed_matches(matches, to, c).collect()) for c in ("email", "telegram")}
+    assert sent == {"email": ["b", "c"], "telegram": ["d"]}
+
+
+def test_digest_texts_are_brought_together_once(spark):
+    # Listing, match and recipient are made up for the test.
+    listing = spark.sql("select '7' url_id, 'Nhà A' title, 3.5 price, 50.0 area, 2 number_of_bedrooms, 1 number_of_toilets, 'u' url, 'beta' source, 3 property_type_id")
+    match = spark.sql("select 1L subscription_id, '7' url_id, 1 rank, 5 district_id, 'Quận 5' district_name, 'Đã có sổ' legal_label, 0.9 similarity")
+    details = digests.match_details(match, listing).persist()
+    to = spark.createDataFrame([("tg", "telegram", 1)], "user_id string, user_type string, subscription_id bigint").hint("broadcast")
+    plan = digests.chat_messages(details, to)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_consecutive_ids_follow_order(spark):
     df = spark.range(0, 1000).select((F.col("id") * 7 % 1000).alias("seq")).repartition(13)
     got = consecutive_ids(df, ["seq"], 41).orderBy("seq").collect()
