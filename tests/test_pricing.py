@@ -5,6 +5,7 @@ import glob
 import os
 
 import pytest
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from plotwise.operators import pricing as ops
@@ -122,3 +123,11 @@ def test_a_lone_fit_is_spread_over_the_cores(spark):
     assert ops.sized_for_fitting(rows).rdd.getNumPartitions() == min(cores, 4)
     assert ops.sized_for_fitting(rows, fits=cores).rdd.getNumPartitions() == 1
     assert ops.sized_for_fitting(rows.limit(1000)).rdd.getNumPartitions() == 1
+
+
+def test_fits_side_by_side_are_not_drawn_to_one_cache(spark):
+    rows = spark.range(1000)
+    shared = ops.sized_for_fitting(rows, fits=2)
+    assert shared.storageLevel == StorageLevel.NONE
+    assert "InMemoryTableScan" not in shared._jdf.queryExecution().toString()
+    assert sorted(r.id for r in shared.collect()) == list(range(1000))
